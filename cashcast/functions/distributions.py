@@ -51,10 +51,13 @@ def cumulative(pmf: Column | str) -> Column:
 def quantile_indexes(cdf: Column | str, levels: Sequence[float] = QUANTILE_LEVELS) -> Column:
     """Per level, the index of the first bucket whose cdf is strictly above it (0 if none)."""
     c = _c(cdf)
-    return F.array(*[
-        F.greatest(F.array_position(F.transform(c, lambda x, q=q: x > F.lit(q)), True) - 1, F.lit(0)).cast("int")
-        for q in levels
-    ])
+
+    def first_above(q: float) -> Column:
+        # transform() reads a two-argument lambda as (element, index), so bind q here.
+        above = F.transform(c, lambda x: x > F.lit(q))
+        return F.greatest(F.array_position(above, True) - 1, F.lit(0)).cast("int")
+
+    return F.array(*[first_above(q) for q in levels])
 
 
 def index_to_edge(indexes: Column | str, edges: Sequence[int] = BUCKET_EDGES) -> Column:
