@@ -68,3 +68,36 @@ def latest_by(df: DataFrame, key: str, *order_desc: str) -> DataFrame:
     ordering = F.struct(*order_desc)
     picked = F.max_by(F.struct(*values), ordering).alias("_row")
     return df.groupBy(key).agg(picked).select(key, "_row.*")
+
+
+def merge_versions(current: DataFrame, conflicts: DataFrame, batch: DataFrame,
+                   key: str = KEY, order: str = "loaded_at") -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of raw loads into a current table and its conflict markers.
+
+    ``current`` holds one row per key; ``conflicts`` holds ``(key, order)`` of keys
+    whose greatest load is a conflicting tie.  Per key the greatest ``order`` wins;
+    rows tied at it must all be equal, and a stored conflict marker at that time
+    keeps the tie a conflict.  Min/max over a union are associative and idempotent,
+    so re-applying a batch changes nothing and splitting a batch in load order gives
+    the same result as applying it whole.  Returns the new ``(current, conflicts)``.
+    """
+    cols = list(current.columns)
+    values = [c for c in cols if c != key]
+    rows = (current.select(*cols, F.lit(False).alias("_marker"))
+            .unionByName(batch.select(*cols, F.lit(False).alias("_marker")))
+            .unionByName(conflicts.select(
+                key, *[(F.col(order) if c == order else F.lit(None).cast(current.schema[c].dataType)).alias(c)
+                       for c in values],
+                F.lit(True).alias("_marker"))))
+    w = Window.partitionBy(key)
+    at_top = F.col(order) == F.col("_top")
+    row = F.struct(*values)
+    annotated = (rows.withColumn("_top", F.max(order).over(w))
+                 .withColumn("_lo", F.min(F.when(at_top & ~F.col("_marker"), row)).over(w))
+                 .withColumn("_hi", F.max(F.when(at_top & ~F.col("_marker"), row)).over(w))
+                 .withColumn("_marked", F.max(at_top & F.col("_marker")).over(w))
+                 .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")) | F.col("_marked")))
+    new_current = (annotated.where(at_top & ~F.col("_conflict") & ~F.col("_marker"))
+                   .select(*cols).dropDuplicates([key]))
+    new_conflicts = annotated.where(at_top & F.col("_conflict")).select(key, order).distinct()
+    return new_current, new_conflicts

@@ -96,3 +96,27 @@ def invalid_ledger_rows(spark: SparkSession, data_dir: str, out_path: str | None
     out_path = out_path or work_dir(spark, "invalid_ledger_rows", source=data_dir)
     write_table(invalid_rows(annotate_versions(read_ledger(spark, data_dir))), out_path)
     return spark.read.parquet(out_path)
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str, cut: str = "2019-07-01 00:00:00",
+                  table_root: str | None = None) -> DataFrame:
+    """Merge the loads from ``cut`` on into the stored current ledger built from earlier loads.
+
+    The stored ledger (version 0) is the current ledger over loads before ``cut``,
+    created once.  The batch is merged into version 0 and written as version 1:
+    per invoice the greatest load wins, new invoices are inserted and a conflicting
+    tie removes the invoice.  Re-running the job, or stopping it half-way and
+    running it again, rewrites version 1 from the same inputs.
+    """
+    from cashcast.sources import versioned as V
+    from cashcast.streaming.ledger import upsert_ledger
+
+    root = table_root or work_dir(spark, "ledger_upsert", source=data_dir)
+    raw = read_ledger(spark, data_dir)
+    t = F.to_timestamp(F.lit(cut))
+    if 0 not in V.committed_versions(spark, f"{root}/current"):
+        annotated = annotate_versions(raw.where(F.col("loaded_at") < t))
+        V.write_version(conflicting_rows(annotated), f"{root}/conflicts", 0)
+        V.write_version(current_from_annotated(annotated), f"{root}/current", 0)
+    _, merged = upsert_ledger(spark, root, raw.where(F.col("loaded_at") >= t), 0, 1)
+    return merged
