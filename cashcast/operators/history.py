@@ -21,8 +21,9 @@ becomes three events, all produced from a single scan with ``inline``:
 Events are summed per (entity, day) with map-side partial aggregation, so a hot
 entity shrinks to at most one row per calendar day before any shuffle.  Running
 and 548-day range windows, partitioned by entity, then turn the daily deltas into
-state; a window partition holds one row per active day of one entity, which is
-bounded by the calendar rather than by the entity's invoice count.  Finally an
+state (the 548-day sums as differences of running totals, which keeps every
+window frame incremental); a window partition holds one row per active day of
+one entity, which is bounded by the calendar rather than by its invoice count.  Finally an
 equi-join on ``(entity, invoice_date - 1)`` attaches the state to each invoice;
 that join is keyed by entity *and* day, so a hot entity spreads over many tasks.
 
@@ -90,26 +91,45 @@ def rounded_std(n: Column, s1: Column, s2: Column) -> Column:
     return F.when(n > 1, F.bround(F.sqrt(num.cast("double") / den), 1))
 
 
+def rolling_by_difference(df: DataFrame, key: str, day: str, cols: list[str], lookback: int) -> DataFrame:
+    """Add ``_<c>`` = sum of ``c`` over days in ``[day - lookback, day]``, for each column ``c``.
+
+    Computed as a running total minus the running total as of ``day - lookback - 1``.
+    Both frames start at the partition's first row, which Spark evaluates
+    incrementally, so the cost is linear in the rows; a sliding range frame would be
+    re-aggregated for every row.  Integer and decimal sums keep the difference exact.
+    """
+    # Order by a materialised column: every window then shares one sort.
+    ordered = Window.partitionBy(key).orderBy("_day_n")
+    cum = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -(lookback + 1))
+    out = df if "_day_n" in df.columns else df.withColumn("_day_n", F.unix_date(day))
+    out = out.select("*", *[F.sum(c).over(cum).alias(f"_cum_{c}") for c in cols])
+    out = out.select("*", *[
+        (F.col(f"_cum_{c}") - F.coalesce(F.last(f"_cum_{c}").over(before), F.lit(0).cast("long"))).alias(f"_{c}")
+        for c in cols])
+    return out.drop(*[f"_cum_{c}" for c in cols])
+
+
 def state_from_daily(daily: DataFrame, key: str, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Apply running and range windows to daily deltas: state at the end of each day.
+    """Apply running windows to daily deltas: state at the end of each day.
 
     Rows sharing a day are peers of the range frames, so the input may hold several
     rows per (key, day) (e.g. a spine row and an event row) and all get the same state.
     """
-    ordered = Window.partitionBy(key).orderBy(F.unix_date("day"))
+    ordered = Window.partitionBy(key).orderBy("_day_n")
     cum = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    recent = ordered.rangeBetween(-lookback, Window.currentRow)
-    n = F.sum("cnt").over(recent)
-    s1 = F.sum("s1").over(recent)
-    s2 = F.sum("s2").over(recent)
-    return (daily
-            .withColumn("_n", n).withColumn("_s1", s1).withColumn("_s2", s2)
-            .withColumn("prev_days_to_pay", F.last("mx", ignorenulls=True).over(cum))
-            .withColumn("avg_days_to_pay", rounded_mean(F.col("_n"), F.col("_s1")))
-            .withColumn("std_days_to_pay", rounded_std(F.col("_n"), F.col("_s1"), F.col("_s2")))
-            .withColumn("outstanding_invoices", F.coalesce(F.sum("n_delta").over(cum), F.lit(0).cast("long")))
-            .withColumn("outstanding_dollars",
-                        F.coalesce(F.sum("amt_delta").over(cum), F.lit(0)).cast(_AMOUNT)))
+    rolled = rolling_by_difference(daily.withColumn("_day_n", F.unix_date("day")), key, "day",
+                                   ["cnt", "s1", "s2"], lookback)
+    n, s1, s2 = F.col("_cnt"), F.col("_s1"), F.col("_s2")
+    return (rolled.select(
+        "*",
+        F.last("mx", ignorenulls=True).over(cum).alias("prev_days_to_pay"),
+        F.coalesce(F.sum("n_delta").over(cum), F.lit(0).cast("long")).alias("outstanding_invoices"),
+        F.coalesce(F.sum("amt_delta").over(cum), F.lit(0)).cast(_AMOUNT).alias("outstanding_dollars"))
+        .withColumn("avg_days_to_pay", rounded_mean(n, s1))
+        .withColumn("std_days_to_pay", rounded_std(n, s1, s2))
+        .drop("_day_n"))
 
 
 STATE_COLUMNS = ("prev_days_to_pay", "avg_days_to_pay", "std_days_to_pay",
