@@ -159,6 +159,21 @@ def train_hazard_model(spark: SparkSession, data_dir: str, model_path: str | Non
     return _hazard_predict(model, rows.where(F.col("split") == "test"), IDS)
 
 
+def hazard_model_crps(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the saved hazard model's distributions on its training and test invoices.
+
+    Trains and saves the model first when no saved model exists for ``data_dir``.
+    """
+    model_path = model_path or _model_path(spark, data_dir, "hazard_model")
+    try:
+        model = PipelineModel.load(model_path)
+    except Exception:
+        train_hazard_model(spark, data_dir, model_path)
+        model = PipelineModel.load(model_path)
+    rows = _training_rows(spark, data_dir)
+    return _crps_by_split(_hazard_predict(model, rows, ("unique_invoice_id", "split", "days_bucket")))
+
+
 def early_stopped_training(spark: SparkSession, data_dir: str, max_iter: int = 100,
                            step_size: float = 0.1, validation_tol: float = 0.01) -> DataFrame:
     """Boosted hazard model trained with a held-out tenth of the training invoices.

@@ -45,3 +45,10 @@ def test_model_beats_class_frequencies(spark, sf01):
     base = {r.split: r.crps for r in MD.class_frequency_baseline(spark, sf01).collect()}
     model = {r.split: r.crps for r in MD.model_crps(spark, sf01).collect()}
     assert model["test"] < base["test"]
+
+
+@pytest.mark.slow
+def test_hazard_model_beats_class_frequencies(spark, sf01, scratch):
+    base = {r.split: r.crps for r in MD.class_frequency_baseline(spark, sf01).collect()}
+    hazard = {r.split: r.crps for r in MD.hazard_model_crps(spark, sf01, model_path=f"{scratch}/h").collect()}
+    assert hazard["test"] < base["test"]
