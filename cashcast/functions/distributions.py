@@ -42,14 +42,22 @@ def invalid_reason(arr: Column | str, width: int) -> Column:
 
 
 def cumulative(pmf: Column | str) -> Column:
-    """Prefix sums of each row, added left to right like a running total."""
+    """Prefix sums of each row, added left to right like a running total.
+
+    One ``aggregate`` pass appends each running sum, so every prefix sum is formed
+    in the same order as a sequential cumulative sum.
+    """
     p = _c(pmf)
-    return F.transform(
-        p, lambda _, i: F.aggregate(F.slice(p, 1, i + 1), F.lit(0.0).cast("double"), lambda acc, x: acc + x))
+    grown = F.aggregate(p, F.array(F.lit(0.0).cast("double")),
+                        lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)))
+    return F.when(p.isNotNull(), F.slice(grown, 2, F.size(p)))
 
 
 def quantile_indexes(cdf: Column | str, levels: Sequence[float] = QUANTILE_LEVELS) -> Column:
-    """Per level, the index of the first bucket whose cdf is strictly above it (0 if none)."""
+    """Per level, the index of the first bucket whose cdf is strictly above it (0 if none).
+
+    Pass a column name: an expression would be repeated once per level.
+    """
     c = _c(cdf)
 
     def first_above(q: float) -> Column:
@@ -66,6 +74,18 @@ def index_to_edge(indexes: Column | str, edges: Sequence[int] = BUCKET_EDGES) ->
     return F.transform(_c(indexes), lambda i: F.element_at(e, i + 1))
 
 
+def with_quantile_days(df, pmf: str, out: str, levels: Sequence[float] = QUANTILE_LEVELS,
+                       edges: Sequence[int] = BUCKET_EDGES, cdf: str = "_cdf"):
+    """Add ``out``: quantile days of ``pmf``.
+
+    The running sums go into a column of their own first, so each level reads them
+    instead of recomputing them."""
+    keep = cdf in df.columns
+    step = df if keep else df.withColumn(cdf, cumulative(pmf))
+    step = step.withColumn(out, quantile_days(cdf, levels, edges))
+    return step if keep else step.drop(cdf)
+
+
 def quantile_days(cdf: Column | str, levels: Sequence[float] = QUANTILE_LEVELS,
                   edges: Sequence[int] = BUCKET_EDGES) -> Column:
     """Per level, the upper edge (days) of the first bucket whose cdf exceeds the level."""

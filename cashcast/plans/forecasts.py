@@ -41,7 +41,7 @@ def labelled_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_predicted_days(df: DataFrame, pmf: str = "pmf") -> DataFrame:
     """Add ``_pred``: the quantile in days at each level, read off the pmf's running sum."""
-    return df.withColumn("_pred", dist.quantile_days(dist.cumulative(pmf)))
+    return dist.with_quantile_days(df, pmf, "_pred")
 
 
 def row_score(actual: str = "days_bucket", predicted: str = "_pred") -> F.Column:
@@ -90,9 +90,9 @@ def pmf_to_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdf_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    idx = dist.quantile_indexes(dist.cumulative("pmf"))
     return (usable_current_forecasts(spark, data_dir)
-            .select("unique_invoice_id", idx.alias("quantile_index"))
+            .select("unique_invoice_id", dist.cumulative("pmf").alias("_cdf"))
+            .select("unique_invoice_id", dist.quantile_indexes("_cdf").alias("quantile_index"))
             .withColumn("quantile_days", dist.index_to_edge("quantile_index")))
 
 
@@ -108,9 +108,7 @@ def monotone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One column per bucket probability (``p_<edge>``) and per quantile level (``q_<NN>``)."""
-    fc = usable_current_forecasts(spark, data_dir)
-    days = dist.quantile_days(dist.cumulative("pmf"))
-    fc = fc.withColumn("_q", days)
+    fc = dist.with_quantile_days(usable_current_forecasts(spark, data_dir), "pmf", "_q")
     return fc.select(
         "unique_invoice_id", "supplier_number", "unique_payer_id",
         *[F.col("pmf")[i].alias(f"p_{e}") for i, e in enumerate(BUCKET_EDGES)],

@@ -35,8 +35,8 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _score_rows(df: DataFrame, pmf: str = "pmf") -> DataFrame:
     """Add the loss of each row, averaged over levels, with quantiles read in days."""
-    pred = dist.quantile_days(dist.cumulative(pmf))
-    return df.withColumn("_loss", mean_of(pinball_per_level(F.col("days_bucket"), pred)))
+    with_pred = dist.with_quantile_days(df, pmf, "_pred")
+    return with_pred.withColumn("_loss", mean_of(pinball_per_level(F.col("days_bucket"), F.col("_pred"))))
 
 
 def _crps_by_split(scored: DataFrame) -> DataFrame:
