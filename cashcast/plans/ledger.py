@@ -49,11 +49,30 @@ UNION ALL SELECT unique_invoice_id, loaded_at, 'days_mismatch' FROM cur
 """
 
 
-def load_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_invoices_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current invoices as a lazy plan over the raw extract (no write)."""
     return current_from_annotated(annotate_versions(read_ledger(spark, data_dir)))
 
 
+def load_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ledger that every job reads, stored once per state of the extract.
+
+    The table lives under the shared work folder in a sub-folder named after a
+    fingerprint of the extract's files; it is built (one shuffle of the extract)
+    only when no finished table exists for the current fingerprint.  Jobs then scan
+    it with column pruning and filter pushdown instead of re-deriving versions in
+    every branch of their plans.
+    """
+    from cashcast.sources import versioned as V
+    from cashcast.sources.tables import input_fingerprint, table_path
+
+    root = work_dir(spark, "current_ledger", source=data_dir)
+    path = f"{root}/fp={input_fingerprint(spark, table_path(data_dir, 'invoice_ledger'))}"
+    if not V.exists(spark, f"{path}/_SUCCESS"):
+        write_table(current_invoices_plan(spark, data_dir), path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def current_invoices(spark: SparkSession, data_dir: str, out_path: str | None = None,
                      conflicts_path: str | None = None) -> DataFrame:
     """Ingest the extract, write the current ledger and the conflicting rows, return the ledger.

@@ -100,3 +100,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, .
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and modification times of the files under ``path``.
+
+    It changes whenever the input is rewritten or gains files, so a table derived
+    from the input can be reused exactly while the input stays the same.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    items = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        items.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:16]
