@@ -33,14 +33,25 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, "models", name, source=data_dir)
 
 
-def _score_rows(df: DataFrame, pmf: str = "pmf") -> DataFrame:
-    """Add the loss of each row, averaged over levels, with quantiles read in days."""
-    with_pred = dist.with_quantile_days(df, pmf, "_pred")
+def _score_rows(df: DataFrame, pmf: str = "pmf", unit: str = "days") -> DataFrame:
+    """Add the loss of each row, averaged over levels.
+
+    ``unit="days"`` reads each quantile as the bucket's upper edge in days, the unit
+    of the label.  ``unit="index"`` keeps the bucket index instead, which is how the
+    original forecaster scored (index against days; they agree only up to 7).
+    """
+    if unit == "days":
+        with_pred = dist.with_quantile_days(df, pmf, "_pred")
+    elif unit == "index":
+        with_pred = (df.withColumn("_cdf", dist.cumulative(pmf))
+                     .withColumn("_pred", dist.quantile_indexes("_cdf")).drop("_cdf"))
+    else:
+        raise ValueError(f"unit must be 'days' or 'index', not {unit!r}")
     return with_pred.withColumn("_loss", mean_of(pinball_per_level(F.col("days_bucket"), F.col("_pred"))))
 
 
-def _crps_by_split(scored: DataFrame) -> DataFrame:
-    return (_score_rows(scored).groupBy("split")
+def _crps_by_split(scored: DataFrame, unit: str = "days") -> DataFrame:
+    return (_score_rows(scored, unit=unit).groupBy("split")
             .agg(F.count(F.lit(1)).alias("n_invoices"), F.avg("_loss").alias("crps")))
 
 
@@ -79,11 +90,11 @@ def train_bucket_model(spark: SparkSession, data_dir: str, model_path: str | Non
     return predict_pmf(model, rows.where(F.col("split") == "test"), IDS)
 
 
-def model_crps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the saved model's distributions on its training and test invoices."""
+def model_crps(spark: SparkSession, data_dir: str, unit: str = "days") -> DataFrame:
+    """Score the saved model's distributions on its training and test invoices (see ``_score_rows``)."""
     model = load_or_fit_bucket_model(spark, data_dir)
     rows = _training_rows(spark, data_dir)
-    return _crps_by_split(predict_pmf(model, rows, ("split", "days_bucket")))
+    return _crps_by_split(predict_pmf(model, rows, ("split", "days_bucket")), unit)
 
 
 def score_open_invoices(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -175,7 +186,7 @@ def hazard_model_crps(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def early_stopped_training(spark: SparkSession, data_dir: str, max_iter: int = 100,
-                           step_size: float = 0.1, validation_tol: float = 0.01) -> DataFrame:
+                           step_size: float = 0.3, validation_tol: float = 0.001) -> DataFrame:
     """Boosted hazard model trained with a held-out tenth of the training invoices.
 
     Every training invoice goes to the validation tenth when its id hashes there;

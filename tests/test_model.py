@@ -52,3 +52,13 @@ def test_hazard_model_beats_class_frequencies(spark, sf01, scratch):
     base = {r.split: r.crps for r in MD.class_frequency_baseline(spark, sf01).collect()}
     hazard = {r.split: r.crps for r in MD.hazard_model_crps(spark, sf01, model_path=f"{scratch}/h").collect()}
     assert hazard["test"] < base["test"]
+
+
+def test_index_unit_scores_differ_from_days(spark):
+    rows = spark.createDataFrame([("test", 50, [0.0] * 18 + [1.0] + [0.0] * 7)],
+                                 "split string, days_bucket int, pmf array<double>")
+    days = MD._crps_by_split(rows).first().crps
+    index = MD._crps_by_split(rows, unit="index").first().crps
+    assert days == pytest.approx(0.0)
+    # Bucket 18 has upper edge 50 days: read as an index, every level predicts 18.
+    assert index == pytest.approx(sum(q * 32 for q in (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)) / 11)
