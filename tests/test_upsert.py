@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, ledger_upsert
@@ -39,3 +41,15 @@ def test_batch_split_in_load_order(spark, odd, scratch):
         upsert_ledger(spark, scratch, part, prev, n)
         prev = n
     assert_frames_match(read_current_ledger(spark, scratch), duck_df(odd, CURRENT_INVOICES_SQL), KEY)
+
+
+def test_rerun_after_stop_mid_merge(spark, odd, scratch):
+    expected = duck_df(odd, CURRENT_INVOICES_SQL)
+    ledger_upsert(spark, odd, table_root=scratch)
+    # A stopped merge leaves an uncommitted version folder behind.
+    half = read_ledger(spark, odd).limit(10)
+    partial = V.version_path(f"{scratch}/current", 2)
+    half.write.mode("overwrite").parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert V.latest_version(spark, f"{scratch}/current") == 1
+    assert_frames_match(ledger_upsert(spark, odd, table_root=scratch), expected, KEY)
