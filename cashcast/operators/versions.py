@@ -5,12 +5,14 @@ of an invoice is its row with the greatest ``loaded_at``; exact repeats of a row
 count once, and an invoice whose greatest ``loaded_at`` holds two different rows
 is a conflict: it has no current version and is quarantined instead.
 
-Plan: a single shuffle on ``unique_invoice_id``.  One window (no ordering, so the
-frame is the invoice's own few rows) finds each invoice's greatest ``loaded_at``
-and the smallest and largest row loaded at it; the rows are equal exactly when
-the invoice has one distinct current row.  Everything after the window is narrow,
-and the de-duplication reuses the window's partitioning and sort order.  An
-invoice has only a handful of versions, so no partition is skewed by this key.
+Plan: exact copies are dropped first by a hash aggregate whose map-side partial
+step collapses copies before they are shuffled, so even a batch loaded many times
+over cannot pile up in one task.  Then one shuffle on ``unique_invoice_id`` and one
+window (no ordering, so the frame is the invoice's own few distinct versions) find
+each invoice's greatest ``loaded_at`` and the smallest and largest row loaded at
+it; the rows are equal exactly when the invoice has one distinct current row.
+Everything after the window is narrow, and the final de-duplication reuses the
+window's partitioning.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def annotate_versions(raw: DataFrame, key: str = KEY, order: str = "loaded_at")
     row = F.struct(*values)
     top = F.max(order).over(w)
     at_top = F.col(order) == F.col("_top")
-    return (raw
+    return (raw.dropDuplicates()
             .withColumn("_top", top)
             .withColumn("_lo", F.min(F.when(at_top, row)).over(w))
             .withColumn("_hi", F.max(F.when(at_top, row)).over(w))
@@ -84,7 +86,7 @@ def merge_versions(current: DataFrame, conflicts: DataFrame, batch: DataFrame,
     cols = list(current.columns)
     values = [c for c in cols if c != key]
     rows = (current.select(*cols, F.lit(False).alias("_marker"))
-            .unionByName(batch.select(*cols, F.lit(False).alias("_marker")))
+            .unionByName(batch.select(*cols).dropDuplicates().withColumn("_marker", F.lit(False)))
             .unionByName(conflicts.select(
                 key, *[(F.col(order) if c == order else F.lit(None).cast(current.schema[c].dataType)).alias(c)
                        for c in values],
