@@ -14,7 +14,7 @@ from cashcast.functions.calendar import one_hot_calendar_columns, weekday_code,
 from cashcast.operators.history import attach_history, entity_state
 from cashcast.plans.history import _history_sql
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, load_current_invoices
-from cashcast.sources.tables import read_holidays, work_dir, write_table
+from cashcast.sources.tables import read_holidays, run_dir, write_table
 
 PAYER = "unique_payer_id"
 SUPPLIER = "supplier_number"
@@ -88,7 +88,7 @@ def build_invoice_features(current: DataFrame, holidays: DataFrame) -> DataFrame
 
 def invoice_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the feature table, write it partitioned by invoice year, and return the written rows."""
-    out_path = out_path or work_dir(spark, "invoice_features", source=data_dir)
+    out_path = out_path or run_dir(spark, "invoice_features", source=data_dir)
     feats = build_invoice_features(load_current_invoices(spark, data_dir), holiday_dates(spark, data_dir))
     write_table(feats.withColumn("invoice_year", F.year("invoice_date")), out_path, partition_by=["invoice_year"])
     return read_feature_table(spark, out_path)

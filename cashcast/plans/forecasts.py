@@ -11,7 +11,7 @@ from cashcast.functions.buckets import days_bucket
 from cashcast.functions.scoring import mean_of, pinball_per_level
 from cashcast.operators.versions import latest_by
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, load_current_invoices
-from cashcast.sources.tables import read_payment_forecasts, read_quantile_forecasts, work_dir, write_table
+from cashcast.sources.tables import read_payment_forecasts, read_quantile_forecasts, run_dir, write_table
 
 _N_LEVELS = len(QUANTILE_LEVELS)
 
@@ -76,7 +76,7 @@ def invalid_forecast_rows(pmf: DataFrame, quantiles: DataFrame) -> DataFrame:
 
 def invalid_forecasts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Check both forecast tables, write the rejected rows and return them."""
-    out_path = out_path or work_dir(spark, "invalid_forecasts", source=data_dir)
+    out_path = out_path or run_dir(spark, "invalid_forecasts", source=data_dir)
     write_table(invalid_forecast_rows(read_payment_forecasts(spark, data_dir),
                                       read_quantile_forecasts(spark, data_dir)), out_path)
     return spark.read.parquet(out_path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.operators.versions import annotate_versions, conflicting_rows, current_from_annotated
-from cashcast.sources.tables import LEDGER_SCHEMA, read_ledger, work_dir, write_table
+from cashcast.sources.tables import LEDGER_SCHEMA, read_ledger, run_dir, work_dir, write_table
 
 # Current invoices in DuckDB SQL: the row at each id's greatest loaded_at, when that
 # load holds exactly one distinct row.
@@ -67,9 +67,10 @@ def load_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     from cashcast.sources.tables import input_fingerprint, table_path
 
     root = work_dir(spark, "current_ledger", source=data_dir)
-    path = f"{root}/fp={input_fingerprint(spark, table_path(data_dir, 'invoice_ledger'))}"
-    if not V.exists(spark, f"{path}/_SUCCESS"):
-        write_table(current_invoices_plan(spark, data_dir), path)
+    store = f"{root}/fp={input_fingerprint(spark, table_path(data_dir, 'invoice_ledger'))}"
+    path = V.committed_version_path(spark, store, 0)
+    if path is None:
+        path = V.write_version(current_invoices_plan(spark, data_dir), store, 0)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
@@ -81,8 +82,8 @@ def current_invoices(spark: SparkSession, data_dir: str, out_path: str | None =
     both outputs.  The returned frame reads the written table, so later jobs start
     from a short lineage.
     """
-    out_path = out_path or work_dir(spark, "current_invoices", source=data_dir)
-    conflicts_path = conflicts_path or work_dir(spark, "ledger_conflicts", source=data_dir)
+    out_path = out_path or run_dir(spark, "current_invoices", source=data_dir)
+    conflicts_path = conflicts_path or run_dir(spark, "ledger_conflicts", source=data_dir)
     annotated = annotate_versions(read_ledger(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(current_from_annotated(annotated), out_path)
@@ -112,7 +113,7 @@ def invalid_rows(annotated: DataFrame) -> DataFrame:
 
 def invalid_ledger_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine ledger rows the history and model jobs cannot use, and write them."""
-    out_path = out_path or work_dir(spark, "invalid_ledger_rows", source=data_dir)
+    out_path = out_path or run_dir(spark, "invalid_ledger_rows", source=data_dir)
     write_table(invalid_rows(annotate_versions(read_ledger(spark, data_dir))), out_path)
     return spark.read.parquet(out_path)
 

@@ -20,7 +20,8 @@ from cashcast.functions import distributions as dist
 from cashcast.functions.scoring import mean_of, pinball_per_level
 from cashcast.operators import model as M
 from cashcast.plans.features import invoice_features, labelled_rows
-from cashcast.sources.tables import work_dir, write_table
+from cashcast.sources import versioned as V
+from cashcast.sources.tables import run_dir, work_dir, write_table
 
 IDS = ("unique_invoice_id", "supplier_number", "unique_payer_id")
 
@@ -33,6 +34,24 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, "models", name, source=data_dir)
 
 
+def save_model(model: PipelineModel, store: str) -> PipelineModel:
+    """Save ``model`` as a new committed entry of the model store at ``store`` and reload it.
+
+    Each save goes to a fresh folder and is marked committed only once complete, so a
+    save stopped half-way is never loaded and no earlier model is replaced.
+    """
+    path = V.attempt_path(store)
+    model.write().save(path)
+    V.mark_committed(SparkSession.active(), path)
+    return PipelineModel.load(path)
+
+
+def load_model(spark: SparkSession, store: str) -> PipelineModel | None:
+    """The newest committed model in ``store``, or None when it holds none."""
+    saved = V.committed_attempts(spark, store)
+    return PipelineModel.load(saved[-1]) if saved else None
+
+
 def _score_rows(df: DataFrame, pmf: str = "pmf", unit: str = "days") -> DataFrame:
     """Add the loss of each row, averaged over levels.
 
@@ -58,19 +77,17 @@ def _crps_by_split(scored: DataFrame, unit: str = "days") -> DataFrame:
 # ---------------------------------------------------------------- bucket model
 
 def fit_bucket_model(train: DataFrame, path: str, **params) -> PipelineModel:
-    model = M.bucket_pipeline(**params).fit(train)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return save_model(M.bucket_pipeline(**params).fit(train), path)
 
 
 def load_or_fit_bucket_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
     """The saved bucket model for ``data_dir``; trained and saved first if there is none."""
     path = path or _model_path(spark, data_dir, "bucket_model")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    model = load_model(spark, path)
+    if model is None:
         rows = _training_rows(spark, data_dir)
-        return fit_bucket_model(rows.where(F.col("split") == "train"), path)
+        model = fit_bucket_model(rows.where(F.col("split") == "train"), path)
+    return model
 
 
 def predict_pmf(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -101,7 +118,7 @@ def score_open_invoices(spark: SparkSession, data_dir: str, model_path: str | No
                         out_path: str | None = None) -> DataFrame:
     """Load the saved model, score every open invoice, write and return pmf, cdf and quantiles."""
     model = load_or_fit_bucket_model(spark, data_dir, model_path)
-    out_path = out_path or work_dir(spark, "open_invoice_scores", source=data_dir)
+    out_path = out_path or run_dir(spark, "open_invoice_scores", source=data_dir)
     feats = invoice_features(spark, data_dir).where(F.col("clear_date").isNull())
     scored = (predict_pmf(model, feats, IDS)
               .withColumn("cdf", dist.cumulative("pmf"))
@@ -165,8 +182,7 @@ def train_hazard_model(spark: SparkSession, data_dir: str, model_path: str | Non
     rows = _training_rows(spark, data_dir)
     train = M.hazard_rows(rows.where(F.col("split") == "train"))
     fitted = M.hazard_pipeline(max_iter=max_iter, step_size=step_size, max_depth=max_depth).fit(train)
-    fitted.write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
+    model = save_model(fitted, model_path)
     return _hazard_predict(model, rows.where(F.col("split") == "test"), IDS)
 
 
@@ -176,11 +192,10 @@ def hazard_model_crps(spark: SparkSession, data_dir: str, model_path: str | None
     Trains and saves the model first when no saved model exists for ``data_dir``.
     """
     model_path = model_path or _model_path(spark, data_dir, "hazard_model")
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception:
+    model = load_model(spark, model_path)
+    if model is None:
         train_hazard_model(spark, data_dir, model_path)
-        model = PipelineModel.load(model_path)
+        model = load_model(spark, model_path)
     rows = _training_rows(spark, data_dir)
     return _crps_by_split(_hazard_predict(model, rows, ("unique_invoice_id", "split", "days_bucket")))
 

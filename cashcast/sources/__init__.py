@@ -11,6 +11,7 @@ from cashcast.sources.tables import (
     read_payment_forecasts,
     read_quantile_forecasts,
     read_table,
+    run_dir,
     table_path,
     work_dir,
     write_table,
@@ -19,5 +20,5 @@ from cashcast.sources.tables import (
 __all__ = [
     "HOLIDAY_SCHEMA", "LEDGER_COLUMNS", "LEDGER_SCHEMA", "PAYMENT_FORECAST_SCHEMA",
     "QUANTILE_FORECAST_SCHEMA", "read_holidays", "read_ledger", "read_payment_forecasts",
-    "read_quantile_forecasts", "read_table", "table_path", "work_dir", "write_table",
+    "read_quantile_forecasts", "read_table", "run_dir", "table_path", "work_dir", "write_table",
 ]

@@ -93,9 +93,23 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
     return path
 
 
+def run_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A fresh output folder for one run of a job: ``work_dir(...)/run=<token>``.
+
+    Runs never write into each other's folders, so nothing a job made earlier
+    (or another job is still reading) is replaced.
+    """
+    from cashcast.sources.versioned import new_token
+
+    return f"{work_dir(spark, *parts, source=source)}/run={new_token()}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``; ``partition_by`` names folder columns."""
+                mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``; ``partition_by`` names folder columns.
+
+    By default the write fails if ``path`` already exists rather than replacing it.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,17 +1,25 @@
-"""A Parquet table updated by replacing whole versions, for upserts without a table format.
-
-Layout: ``<root>/v=<n>/`` holds version ``n``; a version counts once its
-``_SUCCESS`` marker exists.  A writer builds version ``n + 1`` from version ``n``
-and commits by finishing the write; a writer stopped half-way leaves an
-uncommitted folder that the next attempt overwrites, so re-running a step gives
-the same table.  Readers always see the newest committed version.
+"""Parquet tables and saved models that are only ever added to, never overwritten.
+
+Layout: ``<root>/v=<n>/a=<token>/`` holds one write attempt of version ``n``;
+an attempt counts once its ``_SUCCESS`` marker exists.  Every write goes to a
+fresh attempt folder, so a writer stopped half-way leaves an uncommitted attempt
+that readers skip, and a replayed step adds a second committed attempt with the
+same rows, of which readers take the first.  Nothing here deletes or replaces a
+folder: a rerun or a retry only adds new ones.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MARKER = "_SUCCESS"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -24,18 +32,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
+def new_token() -> str:
+    """A name no other writer picks: nanosecond clock (so names sort by age), process and random part."""
+    return f"{time.time_ns():020d}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Create the commit marker of ``path`` (Parquet writes make it themselves; saved models do not)."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{MARKER}")
+    fs.create(p, False).close()
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Committed ``a=<token>`` folders under ``folder``, oldest first."""
+    folder = folder.rstrip("/")
+    return [f"{folder}/{name}" for name in _children(spark, folder, "a=")
+            if exists(spark, f"{folder}/{name}/{MARKER}")]
+
+
+def attempt_path(folder: str) -> str:
+    """A fresh attempt folder under ``folder``."""
+    return f"{folder.rstrip('/')}/a={new_token()}"
+
+
+def version_path(root: str, n: int) -> str:
+    """The folder holding the attempts of version ``n``."""
+    return f"{root.rstrip('/')}/v={n:012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [int(name[2:]) for name in _children(spark, root, "v=")
+            if committed_attempts(spark, version_path(root, int(name[2:])))]
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -43,28 +78,43 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return v[-1] if v else None
 
 
-def version_path(root: str, n: int) -> str:
-    return f"{root.rstrip('/')}/v={n:012d}"
+def committed_version_path(spark: SparkSession, root: str, n: int) -> str | None:
+    attempts = committed_attempts(spark, version_path(root, n))
+    return attempts[0] if attempts else None
 
 
 def read_version(spark: SparkSession, root: str, n: int | None, schema: T.StructType) -> DataFrame:
     """Version ``n`` (or an empty table when ``n`` is None)."""
-    if n is None:
+    path = None if n is None else committed_version_path(spark, root, n)
+    if path is None:
+        if n is not None:
+            raise FileNotFoundError(f"version {n} of {root} has no committed attempt")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, n))
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return read_version(spark, root, latest_version(spark, root), schema)
 
 
-def write_version(df: DataFrame, root: str, n: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, n))
+def read_versions(spark: SparkSession, root: str, schema: T.StructType, column: str = "version",
+                  below: int | None = None) -> DataFrame:
+    """Every committed version (those below ``below`` when given) as one table, with its number in ``column``.
+
+    Used for append-style tables where version ``n`` holds what micro-batch ``n`` added.
+    """
+    paths = {n: committed_version_path(spark, root, n) for n in committed_versions(spark, root)
+             if below is None or n < below}
+    out_schema = T.StructType([*schema.fields, T.StructField(column, T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], out_schema)
+    # The folder names carry the version: partition discovery turns ``v=<n>`` into a column.
+    df = spark.read.option("basePath", root).schema(schema).parquet(*paths.values())
+    return df.select(*schema.fieldNames(), F.col("v").cast("long").alias(column))
 
 
-def prune(spark: SparkSession, root: str, keep: int = 2) -> None:
-    """Delete committed versions of this table older than the newest ``keep``."""
-    versions = committed_versions(spark, root)
-    for n in versions[:-keep] if keep > 0 else versions:
-        fs, p = _fs(spark, version_path(root, n))
-        fs.delete(p, True)
+def write_version(df: DataFrame, root: str, n: int) -> str:
+    """Write ``df`` as a new attempt of version ``n`` and return its folder."""
+    path = attempt_path(version_path(root, n))
+    df.write.mode("errorifexists").parquet(path)
+    return path

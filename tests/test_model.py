@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cashcast.plans import model as MD
@@ -23,10 +22,24 @@ def test_bucket_model_saves_and_reloads(spark, sf001, scratch):
     first = {r.unique_invoice_id: r.pmf for r in pmfs.collect()}
     _check_pmfs(pmfs.collect())
     rows = MD._training_rows(spark, sf001).where(F.col("split") == "test")
-    again = MD.predict_pmf(PipelineModel.load(path), rows, ("unique_invoice_id",)).collect()
+    again = MD.predict_pmf(MD.load_model(spark, path), rows, ("unique_invoice_id",)).collect()
     assert {r.unique_invoice_id: r.pmf for r in again} == first
 
 
+def test_model_store_skips_unfinished_saves(spark, sf001, scratch):
+    store = f"{scratch}/store"
+    rows = MD._training_rows(spark, sf001)
+    saved = MD.fit_bucket_model(rows.where(F.col("split") == "train"), store, num_trees=2, max_depth=3)
+    # A later save of another model stopped half-way: files are there, the commit marker is not.
+    other = MD.M.bucket_pipeline(num_trees=1, max_depth=1).fit(rows.where(F.col("split") == "train"))
+    other.write().save(f"{store}/a=99999999999999999999-0-unfinished")
+    loaded = MD.load_model(spark, store)
+    test = rows.where(F.col("split") == "test")
+    keep = ("unique_invoice_id",)
+    assert (sorted(map(tuple, MD.predict_pmf(loaded, test, keep).collect()))
+            == sorted(map(tuple, MD.predict_pmf(saved, test, keep).collect())))
+
+
 def test_hazard_model_distributions(spark, sf001, scratch):
     pmfs = MD.train_hazard_model(spark, sf001, model_path=f"{scratch}/hazard", max_iter=5)
     _check_pmfs(pmfs.collect())

@@ -48,8 +48,8 @@ def test_rerun_after_stop_mid_merge(spark, odd, scratch):
     ledger_upsert(spark, odd, table_root=scratch)
     # A stopped merge leaves an uncommitted version folder behind.
     half = read_ledger(spark, odd).limit(10)
-    partial = V.version_path(f"{scratch}/current", 2)
-    half.write.mode("overwrite").parquet(partial)
+    partial = V.attempt_path(V.version_path(f"{scratch}/current", 2))
+    half.write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert V.latest_version(spark, f"{scratch}/current") == 1
     assert_frames_match(ledger_upsert(spark, odd, table_root=scratch), expected, KEY)
