@@ -5,19 +5,20 @@ of an invoice is its row with the greatest ``loaded_at``; exact repeats of a row
 count once, and an invoice whose greatest ``loaded_at`` holds two different rows
 is a conflict: it has no current version and is quarantined instead.
 
-Plan: exact copies are dropped first by a hash aggregate whose map-side partial
-step collapses copies before they are shuffled, so even a batch loaded many times
-over cannot pile up in one task.  Then one shuffle on ``unique_invoice_id`` and one
-window (no ordering, so the frame is the invoice's own few distinct versions) find
-each invoice's greatest ``loaded_at`` and the smallest and largest row loaded at
-it; the rows are equal exactly when the invoice has one distinct current row.
-Everything after the window is narrow, and the final de-duplication reuses the
-window's partitioning.
+Plan: two hash aggregates, no window.  The first groups by (invoice, load time)
+and keeps the smallest and largest row of each load; min and max are combined
+map-side, so copies of a row, however many, collapse before the shuffle.  The
+second groups by invoice and keeps the greatest (load time, smallest row,
+largest row); it too is combined map-side, so an invoice loaded a huge number
+of times sends one partial row per map task rather than all its loads to one
+task.  The two rows of the winning load are equal exactly when the invoice has
+one distinct current row.  Conflicting loads are found by a semi-join of the
+per-load summary with the conflicting invoices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.sources.tables import LEDGER_COLUMNS
@@ -27,37 +28,43 @@ _VALUE_COLUMNS = [c for c in LEDGER_COLUMNS if c != KEY]
 
 
 def annotate_versions(raw: DataFrame, key: str = KEY, order: str = "loaded_at") -> DataFrame:
-    """Add ``_is_top`` (row at the key's greatest ``order``) and ``_conflict`` flags."""
+    """Summarise the loads: one row per ``(key, order)`` with its smallest and largest row.
+
+    ``_lo`` and ``_hi`` are structs of every column but ``key`` (in input order);
+    they are equal when all rows of that load are copies of one row.
+    """
     values = [c for c in raw.columns if c != key]
-    w = Window.partitionBy(key)
     row = F.struct(*values)
-    top = F.max(order).over(w)
-    at_top = F.col(order) == F.col("_top")
-    return (raw.dropDuplicates()
-            .withColumn("_top", top)
-            .withColumn("_lo", F.min(F.when(at_top, row)).over(w))
-            .withColumn("_hi", F.max(F.when(at_top, row)).over(w))
-            .withColumn("_is_top", at_top)
-            .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")))
-            .drop("_top", "_lo", "_hi"))
+    return raw.groupBy(key, order).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+
 
+def _top_loads(annotated: DataFrame, key: str, order: str) -> DataFrame:
+    """Per key, the summary of its greatest ``order`` (null when every load time is null)."""
+    top = F.max(F.struct(F.col(order).alias("at"), "_lo", "_hi")).alias("_t")
+    return (annotated.groupBy(key).agg(top)
+            .where(F.col("_t.at").isNotNull())
+            .select(key, F.col("_t._lo").alias("_lo"), F.col("_t._hi").alias("_hi")))
 
-def current_from_annotated(annotated: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key without a conflict: its row at the greatest load time."""
-    cols = [c for c in annotated.columns if c not in ("_is_top", "_conflict")]
-    return (annotated.where(F.col("_is_top") & ~F.col("_conflict"))
-            .select(*cols)
-            .dropDuplicates([key]))
+
+def current_from_annotated(annotated: DataFrame, key: str = KEY, order: str = "loaded_at") -> DataFrame:
+    """One row per key without a conflict: its row at the greatest load time (key first)."""
+    return (_top_loads(annotated, key, order)
+            .where(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(key, "_hi.*"))
 
 
 def current_versions(raw: DataFrame, key: str = KEY, order: str = "loaded_at") -> DataFrame:
     """Latest non-conflicting row per ``key`` (see module docstring)."""
-    return current_from_annotated(annotate_versions(raw, key, order), key)
+    return current_from_annotated(annotate_versions(raw, key, order), key, order)
 
 
 def conflicting_rows(annotated: DataFrame, key: str = KEY, order: str = "loaded_at") -> DataFrame:
-    """``(key, order)`` of every distinct row of a conflicting key."""
-    return annotated.where(F.col("_conflict")).select(key, order).distinct()
+    """``(key, order)`` of every distinct load of a conflicting key."""
+    bad = (_top_loads(annotated, key, order)
+           .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+           .select(F.col(key).alias("_k")))
+    return (annotated.join(bad, annotated[key].eqNullSafe(bad["_k"]), "left_semi")
+            .select(key, order))
 
 
 def latest_by(df: DataFrame, key: str, *order_desc: str) -> DataFrame:
@@ -85,21 +92,23 @@ def merge_versions(current: DataFrame, conflicts: DataFrame, batch: DataFrame,
     """
     cols = list(current.columns)
     values = [c for c in cols if c != key]
+    row = F.struct(*values)
     rows = (current.select(*cols, F.lit(False).alias("_marker"))
-            .unionByName(batch.select(*cols).dropDuplicates().withColumn("_marker", F.lit(False)))
+            .unionByName(batch.select(*cols).withColumn("_marker", F.lit(False)))
             .unionByName(conflicts.select(
                 key, *[(F.col(order) if c == order else F.lit(None).cast(current.schema[c].dataType)).alias(c)
                        for c in values],
                 F.lit(True).alias("_marker"))))
-    w = Window.partitionBy(key)
-    at_top = F.col(order) == F.col("_top")
-    row = F.struct(*values)
-    annotated = (rows.withColumn("_top", F.max(order).over(w))
-                 .withColumn("_lo", F.min(F.when(at_top & ~F.col("_marker"), row)).over(w))
-                 .withColumn("_hi", F.max(F.when(at_top & ~F.col("_marker"), row)).over(w))
-                 .withColumn("_marked", F.max(at_top & F.col("_marker")).over(w))
-                 .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")) | F.col("_marked")))
-    new_current = (annotated.where(at_top & ~F.col("_conflict") & ~F.col("_marker"))
-                   .select(*cols).dropDuplicates([key]))
-    new_conflicts = annotated.where(at_top & F.col("_conflict")).select(key, order).distinct()
+    # Same two map-side-combined aggregates as ``annotate_versions``: per load, then per key.
+    per_load = rows.groupBy(key, order).agg(
+        F.min(F.when(~F.col("_marker"), row)).alias("_lo"),
+        F.max(F.when(~F.col("_marker"), row)).alias("_hi"),
+        F.max("_marker").alias("_marked"))
+    top = (per_load.groupBy(key)
+           .agg(F.max(F.struct(F.col(order).alias("at"), "_lo", "_hi", "_marked")).alias("_t"))
+           .where(F.col("_t.at").isNotNull())
+           .select(key, "_t.*")
+           .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")) | F.col("_marked")))
+    new_current = top.where(~F.col("_conflict")).select(key, "_hi.*").select(*cols)
+    new_conflicts = top.where(F.col("_conflict")).select(key, F.col("at").alias(order))
     return new_current, new_conflicts

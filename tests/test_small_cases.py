@@ -132,3 +132,50 @@ def test_pinball_and_score(spark):
     losses = pinball_per_level(F.col("y"), F.col("p"), [0.1, 0.5, 0.9])
     row = df.select(losses.alias("l"), mean_of(losses).alias("m")).first()
     assert row.l == pytest.approx([0.5, 0.0, 1.0]) and row.m == pytest.approx(0.5)
+
+
+def _brute_current_and_conflicts(rows):
+    """Reference answer by plain Python: greatest load per id, ties must be one distinct row."""
+    by_id: dict = {}
+    for r in set(rows):
+        by_id.setdefault(r[0], []).append(r)
+    current, conflicts = set(), set()
+    for key, rs in by_id.items():
+        timed = [r for r in rs if r[8] is not None]
+        if not timed:
+            continue
+        top = max(r[8] for r in timed)
+        at_top = {r for r in timed if r[8] == top}
+        if len(at_top) == 1:
+            current.add(next(iter(at_top)))
+        else:
+            conflicts |= {(key, r[8]) for r in rs}
+    return current, conflicts
+
+
+def test_version_choice_with_a_hot_invoice(spark):
+    from cashcast.operators.versions import annotate_versions, conflicting_rows, current_from_annotated
+
+    t0 = dt.datetime(2020, 1, 1)
+    rows = []
+    # Invoice 1 dominates the input: 400 distinct loads, then 600 copies of its latest row.
+    for k in range(400):
+        rows.append((1, 10, 7, D(2019, 1, 1), None, Decimal("5.00"), None, f"load {k}", t0 + dt.timedelta(hours=k)))
+    rows += [rows[-1]] * 600
+    # Invoice 2: two different rows at its latest load time (a conflict) and an earlier load.
+    rows += [(2, 11, 8, D(2019, 2, 1), None, Decimal("1.00"), None, None, t0),
+             (2, 11, 8, D(2019, 2, 1), D(2019, 3, 1), Decimal("1.00"), 28, None, t0 + dt.timedelta(days=1)),
+             (2, 11, 8, D(2019, 2, 1), D(2019, 3, 2), Decimal("1.00"), 29, None, t0 + dt.timedelta(days=1))]
+    # Invoice 3: a null load time beside a timed one; invoice 4: only null load times; a null id.
+    rows += [(3, 12, 9, None, None, None, None, "x", None),
+             (3, 12, 9, D(2019, 4, 1), None, Decimal("2.50"), None, "y", t0),
+             (4, 12, 9, D(2019, 4, 1), None, None, None, None, None),
+             (None, 13, 9, D(2019, 5, 1), None, Decimal("3.00"), None, None, t0)]
+    df = spark.createDataFrame(rows, LEDGER_SCHEMA).repartition(7)
+    annotated = annotate_versions(df)
+    got_current = {tuple(r) for r in current_from_annotated(annotated).collect()}
+    got_conflicts = {tuple(r) for r in conflicting_rows(annotated).collect()}
+    want_current, want_conflicts = _brute_current_and_conflicts(rows)
+    assert got_current == want_current
+    assert got_conflicts == want_conflicts
+    assert {r[0] for r in got_current} == {1, 3, None}
