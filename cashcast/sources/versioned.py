@@ -43,19 +43,27 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders holding a commit marker, for a glob ``pattern`` of folders; one listing call."""
+    fs, p = _fs(spark, f"{pattern.rstrip('/')}/{MARKER}")
+    found = fs.globStatus(p)
+    if found is None:
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    return sorted(st.getPath().getParent().toString() for st in found)
 
 
 def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
     """Committed ``a=<token>`` folders under ``folder``, oldest first."""
-    folder = folder.rstrip("/")
-    return [f"{folder}/{name}" for name in _children(spark, folder, "a=")
-            if exists(spark, f"{folder}/{name}/{MARKER}")]
+    return _committed(spark, f"{folder.rstrip('/')}/a=*")
+
+
+def _committed_by_version(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number to its first committed attempt, from one glob over all versions."""
+    out: dict[int, str] = {}
+    for path in _committed(spark, f"{root.rstrip('/')}/v=*/a=*"):
+        n = int(path.rstrip("/").rsplit("/", 2)[-2][2:])
+        out.setdefault(n, path)
+    return out
 
 
 def attempt_path(folder: str) -> str:
@@ -69,8 +77,7 @@ def version_path(root: str, n: int) -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return [int(name[2:]) for name in _children(spark, root, "v=")
-            if committed_attempts(spark, version_path(root, int(name[2:])))]
+    return sorted(_committed_by_version(spark, root))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -103,7 +110,7 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType, column:
 
     Used for append-style tables where version ``n`` holds what micro-batch ``n`` added.
     """
-    paths = {n: committed_version_path(spark, root, n) for n in committed_versions(spark, root)
+    paths = {n: p for n, p in sorted(_committed_by_version(spark, root).items())
              if below is None or n < below}
     out_schema = T.StructType([*schema.fields, T.StructField(column, T.LongType())])
     if not paths:

@@ -156,6 +156,7 @@ def _brute_current_and_conflicts(rows):
 def test_version_choice_with_a_hot_invoice(spark):
     from cashcast.operators.versions import annotate_versions, conflicting_rows, current_from_annotated
 
+    # Made-up ledger rows for this test.
     t0 = dt.datetime(2020, 1, 1)
     rows = []
     # Invoice 1 dominates the input: 400 distinct loads, then 600 copies of its latest row.
