@@ -78,9 +78,9 @@ def current_invoices(spark: SparkSession, data_dir: str, out_path: str | None =
                      conflicts_path: str | None = None) -> DataFrame:
     """Ingest the extract, write the current ledger and the conflicting rows, return the ledger.
 
-    The annotated extract is computed once (one shuffle on the invoice id) and feeds
-    both outputs.  The returned frame reads the written table, so later jobs start
-    from a short lineage.
+    The per-load summary of the extract is computed once and feeds both outputs.
+    The returned frame reads the written table, so later jobs start from a short
+    lineage.
     """
     out_path = out_path or run_dir(spark, "current_invoices", source=data_dir)
     conflicts_path = conflicts_path or run_dir(spark, "ledger_conflicts", source=data_dir)
