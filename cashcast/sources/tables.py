@@ -75,6 +75,11 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holiday_calendar", HOLIDAY_SCHEMA)
 
 
+# Version of the folder layout of stored tables, models and stream progress.  It is part
+# of every work folder, so progress saved under another layout is never resumed.
+STORAGE_LAYOUT = 2
+
+
 def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     """A folder for tables, models and stream progress under the shared checkpoint folder.
 
@@ -87,7 +92,7 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
             "or pass an explicit output path")
-    path = "/".join([root.rstrip("/"), "cashcast", *parts])
+    path = "/".join([root.rstrip("/"), "cashcast", f"layout={STORAGE_LAYOUT}", *parts])
     if source is not None:
         path += "-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
     return path
