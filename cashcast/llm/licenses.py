@@ -102,7 +102,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) ->
     index = templates.select("license", "template", F.array_distinct("hashes").alias("wanted"), F.explode("keys").alias("key"))
     reach = F.size("wanted")
     part = F.slice("hashes", F.greatest(F.col("start") - reach, F.lit(0)) + 1, 2 * reach + LONG)
-    return (found.join(index, "key")
+    return (found.join(F.broadcast(index), "key")  # as small as the fixed list of templates
             .select("doc_id", "license", "start", (F.size(F.array_intersect("wanted", part)) / reach).alias("containment"))
             .where(F.col("containment") >= least).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word")))
