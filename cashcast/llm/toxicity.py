@@ -140,6 +140,13 @@ def logits(model: TextCnn, projected: np.ndarray, docs: list[np.ndarray]) -> np.
     return pooled @ model.out + model.out_bias
 
 
+def _sample_logits(model: TextCnn, rows: np.ndarray, docs: list[np.ndarray]) -> np.ndarray:
+    """``logits`` with only the projections that a few texts need."""
+    known, at = np.unique(np.concatenate(docs), return_inverse=True)
+    own = np.split(at.astype(np.int32), np.cumsum([len(d) for d in docs])[:-1])
+    return logits(model, _project(model, rows[known]), own)
+
+
 def language_of(marks: np.ndarray, docs: list[np.ndarray]) -> np.ndarray:
     """Index in LANGUAGES of the language with most function words in each text; the last index if there are none."""
     counts = np.array([marks.take(d, 0).sum(0) for d in docs]).reshape(-1, len(LANGUAGES))
@@ -167,7 +174,9 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 5, batch: in
         model.out[:] = 0
         return model
     words = Vocabulary(model, most=1 << 60)
-    docs, y = words.encode(texts), np.array(labels, np.float32)
+    docs = [d for a in range(0, len(texts), 200) for d in words.encode(texts[a:a + 200])]  # few words as strings at a time
+    words.clear()
+    y = np.array(labels, np.float32)
     held = np.arange(len(docs)) % 5 == 4
     fit = np.flatnonzero(~held)
     weight = np.where(y == 1, 0.5 / max(y[fit].mean(), 1e-6), 0.5 / max(1 - y[fit].mean(), 1e-6))
@@ -181,7 +190,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 5, batch: in
             _step(model, squares, [docs[i] for i in order[a:a + batch]], y[order[a:a + batch]],
                   weight[order[a:a + batch]], rows, blank, rate)
     held_docs, held_y = [d for d, h in zip(docs, held) if h], y[held]
-    score = logits(model, _project(model, words.rows), held_docs)  # not the projection from before training
+    score = np.concatenate([_sample_logits(model, words.rows, held_docs[a:a + 100]) for a in range(0, len(held_docs), 100)])
     lang = language_of(words.marks, held_docs)
     common = _cut(score, held_y) if held_y.any() else 0.0
     model.thresholds[:] = common
