@@ -106,7 +106,7 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -
 def identify(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, from 0 to 1) of every row of ``docs``."""
     names = sorted(profiles)
-    matrix = np.array([profiles[k] for k in names], np.float64).reshape(len(names), -1)
+    matrix = np.array([profiles[k] for k in names], np.float64).reshape(len(names), DIMENSIONS)
     matrix = (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
