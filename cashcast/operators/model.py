@@ -2,8 +2,8 @@
 
 The feature step is a ``SQLTransformer`` saved inside the fitted pipeline, so a
 reloaded model applies exactly the same encoding: missing history becomes a
-sentinel below every real value (trees split it off), and the weekday name is
-encoded Monday 0 .. Sunday 6 with -1 for a missing or unknown name.
+sentinel below every real value (trees split it off), and month, weekday and holiday
+flag are categories.
 """
 
 from __future__ import annotations
@@ -12,30 +12,41 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcast.constants import N_BUCKETS, WEEKDAYS, history_columns
+from cashcast.constants import CATEGORICAL_FEATURES, N_BUCKETS, WEEKDAYS, history_columns
 from cashcast.functions.distributions import pad_pmf
 
 MISSING = -9999.0
 NUMERIC_INPUTS = ("invoice_amt", *history_columns("payer"), *history_columns("vendor"),
                   "invoice_month", "is_us_holiday")
-ENCODED_INPUTS = tuple(f"f_{c}" for c in NUMERIC_INPUTS) + ("f_weekday",)
+ENCODED_INPUTS = tuple(f"f_{c}" for c in (*NUMERIC_INPUTS, "invoice_dayofweek"))
+# The holiday flag as text, whether it is stored as a truth value or a number.
+HOLIDAY_VALUES = ["false", "true", "0", "1"]
 # Names of the 14 model inputs, in the order of the assembled vector.
 INPUT_NAMES = (*NUMERIC_INPUTS, "invoice_dayofweek")
 
 
 def feature_step() -> SQLTransformer:
-    days = ", ".join(f"'{d}'" for d in WEEKDAYS)
-    cols = [f"coalesce(CAST({c} AS DOUBLE), {MISSING}) AS f_{c}" for c in NUMERIC_INPUTS]
-    cols.append(f"coalesce(CAST(nullif(array_position(array({days}), invoice_dayofweek), 0) - 1 AS DOUBLE), -1.0)"
-                " AS f_weekday")
+    cols = [f"coalesce(CAST({c} AS DOUBLE), {MISSING}) AS f_{c}" for c in NUMERIC_INPUTS if c not in CATEGORICAL_FEATURES]
+    cols += [f"CAST({c} AS STRING) AS c_{c}" for c in CATEGORICAL_FEATURES]
     return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
 
 
+def category_step() -> StringIndexerModel:
+    """Month, weekday and holiday flag as categories, so that trees split them into sets and not by size.
+
+    Missing and unknown values are one more category.
+    """
+    labels = [[str(m) for m in range(1, 13)], list(WEEKDAYS), HOLIDAY_VALUES]
+    return StringIndexerModel.from_arrays_of_labels(
+        labels, inputCols=[f"c_{c}" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"f_{c}" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
+
+
 def bucket_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 42,
                     min_instances_per_node: int = 20, max_bins: int = 64) -> Pipeline:
     """Feature step, assembler and a multiclass random forest over bucket indexes."""
@@ -43,7 +54,7 @@ def bucket_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 42,
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, maxBins=max_bins,
                                     minInstancesPerNode=min_instances_per_node)
-    return Pipeline(stages=[feature_step(), assembler, forest])
+    return Pipeline(stages=[feature_step(), category_step(), assembler, forest])
 
 
 def with_training_label(rows: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def hazard_pipeline(max_iter: int = 20, step_size: float = 0.5, max_depth: int =
                   maxDepth=max_depth, seed=seed, maxBins=64)
     if validation_col:
         params.update(validationIndicatorCol=validation_col, validationTol=validation_tol)
-    return Pipeline(stages=[feature_step(), step, assembler, GBTClassifier(**params)])
+    return Pipeline(stages=[feature_step(), category_step(), step, assembler, GBTClassifier(**params)])
 
 
 def hazards_to_pmf(hazards: Column) -> Column:

@@ -14,7 +14,8 @@ from cashcast.functions.calendar import one_hot_calendar_columns, weekday_code,
 from cashcast.operators.history import attach_history, entity_state
 from cashcast.plans.history import _history_sql
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, load_current_invoices
-from cashcast.sources.tables import read_holidays, run_dir, write_table
+from cashcast.sources import versioned as V
+from cashcast.sources.tables import input_fingerprint, read_holidays, run_dir, write_table, table_path, work_dir
 
 PAYER = "unique_payer_id"
 SUPPLIER = "supplier_number"
@@ -90,12 +91,26 @@ def invoice_features(spark: SparkSession, data_dir: str, out_path: str | None =
     """Build the feature table, write it partitioned by invoice year, and return the written rows."""
     out_path = out_path or run_dir(spark, "invoice_features", source=data_dir)
     feats = build_invoice_features(load_current_invoices(spark, data_dir), holiday_dates(spark, data_dir))
-    write_table(feats.withColumn("invoice_year", F.year("invoice_date")), out_path, partition_by=["invoice_year"])
-    return read_feature_table(spark, out_path)
+    return _write_features(feats, out_path)
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+def _write_features(feats: DataFrame, path: str) -> DataFrame:
+    """Write the table in folders by invoice year and read it back; an empty one keeps its columns."""
+    by_year = feats.withColumn("invoice_year", F.year("invoice_date"))
+    write_table(by_year, path, partition_by=["invoice_year"])
+    return feats.sparkSession.read.schema(by_year.schema).parquet(path).select(*FEATURE_TABLE_COLUMNS)
+
+
+def load_invoice_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table that the labelled sets and models read, stored once per state of its inputs."""
+    prints = "-".join(input_fingerprint(spark, table_path(data_dir, t)) for t in ("invoice_ledger", "holiday_calendar"))
+    store = f"{work_dir(spark, 'feature_table', source=data_dir)}/fp={prints}"
+    feats = build_invoice_features(load_current_invoices(spark, data_dir), holiday_dates(spark, data_dir))
+    path = V.committed_version_path(spark, store, 0)
+    if path is None:
+        return _write_features(feats, V.attempt_path(V.version_path(store, 0)))
+    schema = feats.withColumn("invoice_year", F.year("invoice_date")).schema
+    return spark.read.schema(schema).parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------- labelled sets
@@ -124,14 +139,14 @@ def days_bucket_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_rows(invoice_features(spark, data_dir))
+    rows = labelled_rows(load_invoice_features(spark, data_dir))
     return rows.select("unique_invoice_id", "supplier_number", "unique_payer_id", *MODEL_INPUTS,
                        "weekday_code", "days_bucket", "split")
 
 
 def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs for every feature row; the label is null where it is missing."""
-    f = invoice_features(spark, data_dir)
+    f = load_invoice_features(spark, data_dir)
     return f.select("unique_invoice_id", "invoice_amt", *history_columns("payer"), *history_columns("vendor"),
                     "invoice_month", weekday_code("invoice_dayofweek").alias("weekday_code"), "is_us_holiday",
                     days_bucket("days_to_pay").alias("days_bucket"))
@@ -139,7 +154,7 @@ def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_test_slice(spark: SparkSession, data_dir: str,
                         suppliers: Sequence[int] = (55501, 55502, 55503)) -> DataFrame:
-    rows = labelled_rows(invoice_features(spark, data_dir))
+    rows = labelled_rows(load_invoice_features(spark, data_dir))
     return (rows.where((F.col("split") == "test") & F.col("supplier_number").isin(list(suppliers)))
             .select("unique_invoice_id", "supplier_number", "unique_payer_id", "invoice_date", "days_bucket"))
 
@@ -151,7 +166,7 @@ def supplier_invoice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    rows = labelled_rows(invoice_features(spark, data_dir)).where(F.col("split") == "test")
+    rows = labelled_rows(load_invoice_features(spark, data_dir)).where(F.col("split") == "test")
     counts = (rows.groupBy("supplier_number")
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.count("invoice_amt").alias("n_invoice_amt"),

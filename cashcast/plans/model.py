@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,21 @@ from cashcast.constants import BUCKET_EDGES, N_BUCKETS, QUANTILE_LEVELS, TRAIN_C
 from cashcast.functions import distributions as dist
 from cashcast.functions.scoring import mean_of, pinball_per_level
 from cashcast.operators import model as M
-from cashcast.plans.features import invoice_features, labelled_rows
+from cashcast.plans.cashflow import write_curves
+from cashcast.plans.features import labelled_rows, load_invoice_features
 from cashcast.sources import versioned as V
-from cashcast.sources.tables import run_dir, work_dir, write_table
+from cashcast.sources.tables import input_fingerprint, run_dir, table_path, work_dir, write_table
 
 IDS = ("unique_invoice_id", "supplier_number", "unique_payer_id")
 
 
 def _training_rows(spark: SparkSession, data_dir: str, cutoff=TRAIN_CUTOFF) -> DataFrame:
-    return M.with_training_label(labelled_rows(invoice_features(spark, data_dir), cutoff))
+    return M.with_training_label(labelled_rows(load_invoice_features(spark, data_dir), cutoff))
 
 
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_dir(spark, "models", name, source=data_dir)
+    extract = input_fingerprint(spark, table_path(data_dir, "invoice_ledger"))  # a new extract needs a new model
+    return f"{work_dir(spark, 'models', name, source=data_dir)}/fp={extract}"
 
 
 def save_model(model: PipelineModel, store: str) -> PipelineModel:
@@ -119,7 +122,7 @@ def score_open_invoices(spark: SparkSession, data_dir: str, model_path: str | No
     """Load the saved model, score every open invoice, write and return pmf, cdf and quantiles."""
     model = load_or_fit_bucket_model(spark, data_dir, model_path)
     out_path = out_path or run_dir(spark, "open_invoice_scores", source=data_dir)
-    feats = invoice_features(spark, data_dir).where(F.col("clear_date").isNull())
+    feats = load_invoice_features(spark, data_dir).where(F.col("clear_date").isNull())
     scored = (predict_pmf(model, feats, IDS)
               .withColumn("cdf", dist.cumulative("pmf"))
               .withColumn("quantiles", dist.quantile_days("cdf")))
@@ -249,27 +252,56 @@ def tune_bucket_model(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(out, "num_trees int, max_depth int, n_validation long, crps double, best boolean")
 
 
-def backtest_rolling_cutoffs(spark: SparkSession, data_dir: str,
-                             first_cutoff: _dt.date = _dt.date(2019, 1, 1), months: int = 12,
-                             num_trees: int = 10, max_depth: int = 6) -> DataFrame:
-    """Retrain at each monthly cutoff, score the following month; compare with class frequencies."""
-    feats = labelled_rows(invoice_features(spark, data_dir))
-    rows = M.with_training_label(feats).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+def _next_month(day: _dt.date) -> _dt.date:
+    return (day.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+
+
+def backtest_rolling_cutoffs(spark: SparkSession, data_dir: str, parallelism: int = 4, **params) -> DataFrame:
+    """Retrain at each monthly cutoff, score the following month; compare with class frequencies.
+
+    Every first of a month counts that has labelled invoices up to it and in the month after
+    it.  The settings are those of ``train_bucket_model`` unless ``params`` changes them.
+    Features are encoded once; ``parallelism`` models are fitted at a time.
+    """
+    feats = M.with_training_label(labelled_rows(load_invoice_features(spark, data_dir)))
+    *encode, forest = M.bucket_pipeline(**params).getStages()
+    encoder = Pipeline(stages=encode).fit(feats)
+    rows = encoder.transform(feats).select("invoice_date", "days_bucket", "bucket_index", "label", "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+
+    def score(cutoff: _dt.date) -> tuple[_dt.date, int, float, float]:
+        train = rows.where(F.col("invoice_date") <= F.lit(cutoff))
+        test = rows.where((F.col("invoice_date") > F.lit(cutoff)) & (F.col("invoice_date") <= F.lit(_next_month(cutoff))))
+        base = baseline_quantiles(class_frequencies(train))
+        loss = mean_of(pinball_per_level(F.col("days_bucket"), F.array(*[F.lit(p) for p in base])))
+        n, base_crps = test.agg(F.count(F.lit(1)), F.avg(loss)).first()
+        # Fewer rows than two leaves need cannot be split: the model is the class frequencies.
+        splits = train.count() >= 2 * forest.getMinInstancesPerNode()
+        return cutoff, n, _crps_of(forest.fit(train), test)[1] if splits else base_crps, base_crps
+
     try:
-        for m in range(months):
-            y, mo = divmod(first_cutoff.month - 1 + m, 12)
-            cutoff = _dt.date(first_cutoff.year + y, mo + 1, 1)
-            y2, mo2 = divmod(cutoff.month, 12)
-            end = _dt.date(cutoff.year + y2, mo2 + 1, 1)
-            train = rows.where(F.col("invoice_date") <= F.lit(cutoff))
-            test = rows.where((F.col("invoice_date") > F.lit(cutoff)) & (F.col("invoice_date") <= F.lit(end)))
-            model = M.bucket_pipeline(num_trees=num_trees, max_depth=max_depth).fit(train)
-            n, crps = _crps_of(model, test)
-            base = baseline_quantiles(class_frequencies(train))
-            loss = mean_of(pinball_per_level(F.col("days_bucket"), F.array(*[F.lit(p) for p in base])))
-            base_crps = test.agg(F.avg(loss)).first()[0]
-            results.append((cutoff, n, crps, base_crps))
+        first = rows.agg(F.min("invoice_date")).first()[0]
+        # An invoice of the first of a month belongs to the month before the cutoff.
+        month = F.to_date(F.date_trunc("month", F.date_sub("invoice_date", 1)))
+        cutoffs = [r[0] for r in rows.select(month.alias("m")).distinct().orderBy("m").collect() if r[0] >= first]
+        with ThreadPool(parallelism) as pool:
+            results = pool.map(score, cutoffs)
     finally:
         rows.unpersist()
     return spark.createDataFrame(results, "cutoff date, n_invoices long, crps double, baseline_crps double")
+
+
+def model_crps_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of the saved model's test distributions for each supplier, to see which forecasts can be trusted."""
+    model = load_or_fit_bucket_model(spark, data_dir)
+    test = _training_rows(spark, data_dir).where(F.col("split") == "test")
+    return (_score_rows(predict_pmf(model, test, ("supplier_number", "days_bucket"))).groupBy("supplier_number")
+            .agg(F.count(F.lit(1)).alias("n_invoices"), F.avg("_loss").alias("crps")))
+
+
+def model_cashflow_curves(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Cumulative cash that the saved model expects from the test invoices against what came in, per supplier."""
+    model = load_or_fit_bucket_model(spark, data_dir)
+    test = _training_rows(spark, data_dir).where(F.col("split") == "test")
+    scored = predict_pmf(model, test, (*IDS, "invoice_date", "clear_date", "invoice_amt"))
+    return write_curves(scored, out_path or run_dir(spark, "model_cashflow_curves", source=data_dir))

@@ -9,9 +9,9 @@ projections applied later reach the Parquet reader through Catalyst.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_SCHEMA = T.StructType([
@@ -94,10 +94,16 @@ def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str
             "or pass an explicit output path")
     path = "/".join([root.rstrip("/"), "cashcast", f"layout={STORAGE_LAYOUT}", *parts])
     if source is not None:
-        path += "-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+        path += "-" + hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:10]
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that one place has one name whatever the current folder is."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def run_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     """A fresh output folder for one run of a job: ``work_dir(...)/run=<token>``.
 
@@ -127,12 +133,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     It changes whenever the input is rewritten or gains files, so a table derived
     from the input can be reused exactly while the input stays the same.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    items = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        items.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    n, total = files.agg(F.count("h"), F.sum("h")).first()  # the files' contents are not read
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:16]

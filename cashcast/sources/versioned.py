@@ -27,9 +27,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
 def new_token() -> str:

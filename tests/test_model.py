@@ -75,3 +75,41 @@ def test_index_unit_scores_differ_from_days(spark):
     assert days == pytest.approx(0.0)
     # Bucket 18 has upper edge 50 days: read as an index, every level predicts 18.
     assert index == pytest.approx(sum(q * 32 for q in (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)) / 11)
+
+
+def test_month_weekday_and_holiday_are_categories_after_reload(spark, sf001, scratch):
+    rows = MD._training_rows(spark, sf001)
+    model = MD.fit_bucket_model(rows.where(F.col("split") == "train"), f"{scratch}/categories", num_trees=2, max_depth=3)
+    attributes = model.transform(rows).schema["features"].metadata["ml_attr"]["attrs"]
+    assert [a["name"] for a in attributes["nominal"]] == ["f_invoice_month", "f_is_us_holiday", "f_invoice_dayofweek"]
+
+
+def test_backtest_scores_every_month_with_earlier_rows(spark, sf001):
+    rows = MD.backtest_rolling_cutoffs(spark, sf001, num_trees=2, max_depth=3).collect()
+    issued = [r[0] for r in MD._training_rows(spark, sf001).select("invoice_date").collect()]
+    months = {d: 0 for d in {MD._next_month(x).replace(day=1) for x in issued} | {x.replace(day=1) for x in issued}}
+    for cutoff in months:
+        months[cutoff] = sum(cutoff < x <= MD._next_month(cutoff) for x in issued)
+    assert {r.cutoff: r.n_invoices for r in rows} == {c: n for c, n in months.items() if n and c >= min(issued)}
+
+
+def test_supplier_scores_and_curves_agree_with_the_model(spark, sf001, scratch):
+    by_supplier = MD.model_crps_by_supplier(spark, sf001).collect()
+    whole = {r.split: r for r in MD.model_crps(spark, sf001).collect()}["test"]
+    n = sum(r.n_invoices for r in by_supplier)
+    assert n == whole.n_invoices
+    assert abs(sum(r.n_invoices * r.crps for r in by_supplier) / n - whole.crps) < 1e-9
+    test = MD._training_rows(spark, sf001).where((F.col("split") == "test") & F.col("clear_date").isNotNull())
+    paid = {r[0]: float(r[1]) for r in test.groupBy("supplier_number").agg(F.sum("invoice_amt")).collect() if r[1] is not None}
+    curves = MD.model_cashflow_curves(spark, sf001, out_path=f"{scratch}/curves")
+    last = {r[0]: r[1] for r in curves.groupBy("supplier_number").agg(F.max_by("actual_cashflow", "date")).collect()}
+    assert all(abs(last[k] - v) < 0.01 for k, v in paid.items())
+
+
+def test_feature_table_is_stored_once_and_filters_reach_it(spark, sf001):
+    from cashcast.plans.features import load_invoice_features
+
+    first, second = (load_invoice_features(spark, sf001) for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    plan = second.where("supplier_number = 1")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(supplier_number,1)" in plan

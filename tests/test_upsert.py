@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,14 @@ def test_rerun_after_stop_mid_merge(spark, odd, scratch):
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert V.latest_version(spark, f"{scratch}/current") == 1
     assert_frames_match(ledger_upsert(spark, odd, table_root=scratch), expected, KEY)
+
+
+def test_replaced_extract_is_merged_and_streamed_anew(spark, sf001, odd, scratch):
+    from cashcast.streaming.ledger import stream_current_invoices
+
+    path = os.path.join(scratch, "invoice_ledger.parquet")
+    for source in (odd, sf001):
+        shutil.copyfile(os.path.join(source, "invoice_ledger.parquet"), path)
+        expected = duck_df(source, CURRENT_INVOICES_SQL)
+        assert_frames_match(ledger_upsert(spark, scratch), expected, KEY)
+        assert_frames_match(stream_current_invoices(spark, scratch), expected, KEY)
