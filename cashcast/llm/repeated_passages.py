@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 from cashcast.llm.common import blocks, read_table, stored, whole_groups
 
 GRAIN = 24
-BLOCK = 3_000_000
-_BITS = 23  # of a place in a block
+BLOCK = 1_500_000
+_BITS = 21  # of a place in a block
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # What becomes of a span: it is removed, its suffixes are tested, it still waits for equal
@@ -286,6 +286,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, crowd: int = 2000) -> Dat
     """
     if not GRAIN <= length <= 1000:
         raise ValueError(f"the length must be between {GRAIN} and 1000 bytes")
+    crowd = min(crowd, (1 << _BITS) // (2 * length))  # the segments of one anchor fit into a block
     found = stored(docs.mapInArrow(_find_segments(length), _SPANS).repartition("route").sortWithinPartitions("route")
                    .mapInArrow(_settle_segments(crowd), _SPANS), "repeated-segments")
     crowded = found.where(F.col("kind") == COUNT).select("anchor", F.lit(True).alias("crowded"))
