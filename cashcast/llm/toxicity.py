@@ -162,7 +162,7 @@ def _cut(logit: np.ndarray, y: np.ndarray) -> float:
     return float((logit[order[k]] + (logit[order[k + 1]] if k + 1 < len(y) else logit[order[k]])) / 2)
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 5, batch: int = 64, rate: float = 0.08,
+def train(texts: list[str | None] | pa.ChunkedArray, labels: list[int], epochs: int = 5, batch: int = 64, rate: float = 0.08,
           least: int = 20, seed: int = 7) -> TextCnn:
     """Fit the classifier with Adagrad; every fifth text is held back to calibrate the thresholds.
 
@@ -173,16 +173,23 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 5, batch: in
         model.out_bias = 3.0 if 1 in labels else -3.0
         model.out[:] = 0
         return model
-    words = Vocabulary(model, most=1 << 60)
-    docs = [d for a in range(0, len(texts), 200) for d in words.encode(texts[a:a + 200])]  # few words as strings at a time
-    words.clear()
+    # Every 200 texts have their own numbers for words, so few words are kept as strings at a time.
+    words, docs, all_rows, all_marks, n = Vocabulary(model), [], [], [], 0
+    for a in range(0, len(texts), 200):
+        words.forget()
+        part = texts[a:a + 200]
+        docs += [d + n for d in words.encode(part if isinstance(part, list) else part.to_pylist())]
+        all_rows.append(words.rows)
+        all_marks.append(words.marks)
+        n += len(words.rows)
+    word_rows, marks = np.concatenate(all_rows), np.concatenate(all_marks)
     y = np.array(labels, np.float32)
     held = np.arange(len(docs)) % 5 == 4
     fit = np.flatnonzero(~held)
     weight = np.where(y == 1, 0.5 / max(y[fit].mean(), 1e-6), 0.5 / max(1 - y[fit].mean(), 1e-6))
     squares = {k: np.full_like(getattr(model, k), 1e-3) for k in ("embedding", "weights", "bias", "out")}
-    blank = len(words.rows)
-    rows = np.concatenate([words.rows, np.zeros((1, words.rows.shape[1]), np.int32)])
+    blank = len(word_rows)
+    rows = np.concatenate([word_rows, np.zeros((1, word_rows.shape[1]), np.int32)])
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         order = rng.permutation(fit)
@@ -190,8 +197,8 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 5, batch: in
             _step(model, squares, [docs[i] for i in order[a:a + batch]], y[order[a:a + batch]],
                   weight[order[a:a + batch]], rows, blank, rate)
     held_docs, held_y = [d for d, h in zip(docs, held) if h], y[held]
-    score = np.concatenate([_sample_logits(model, words.rows, held_docs[a:a + 100]) for a in range(0, len(held_docs), 100)])
-    lang = language_of(words.marks, held_docs)
+    score = np.concatenate([_sample_logits(model, word_rows, held_docs[a:a + 100]) for a in range(0, len(held_docs), 100)])
+    lang = language_of(marks, held_docs)
     common = _cut(score, held_y) if held_y.any() else 0.0
     model.thresholds[:] = common
     for k in range(len(LANGUAGES)):
@@ -252,14 +259,13 @@ def scores(model: TextCnn, texts: list[str | None], words: Vocabulary) -> np.nda
     return 1 / (1 + np.exp(-np.clip(logits(model, words.project(), docs) - shift, -30, 30)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str | None, int]]:
-    """Texts and labels of at most ``per_label`` documents of either label, chosen by a hash of the id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pa.Table:
+    """``text`` and ``toxic`` of at most ``per_label`` documents of either label, chosen by a hash of the id."""
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("at", F.xxhash64("doc_id")))
     picked = [known.where(F.col("toxic") == k).orderBy("at", "doc_id").limit(per_label) for k in (0, 1)]
     chosen = F.broadcast(picked[0].union(picked[1]))  # 2 * per_label rows at most
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").collect()
-    return [(r.text, r.toxic) for r in sorted(rows, key=lambda r: (r["at"], r.doc_id, r.text or ""))]
+    return docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("at", "doc_id", "text").select("text", "toxic").toArrow()
 
 
 def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -285,7 +291,7 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 8000) -> TextCnn:
     """A classifier trained on at most ``per_label`` labelled texts of either label."""
     sample = labelled_sample(docs, labels, per_label)
-    return train([t for t, _ in sample], [y for _, y in sample])
+    return train(sample["text"], sample["toxic"].to_pylist())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
