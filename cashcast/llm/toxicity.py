@@ -30,7 +30,7 @@ WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 7)
 WIDTHS = (1, 2, 3)
 LANGUAGES = tuple(FUNCTION_WORDS)
-_MEMBER = {w: [float(w in FUNCTION_WORDS[k].split()) for k in LANGUAGES]
+_MEMBER = {w: [int(w in FUNCTION_WORDS[k].split()) for k in LANGUAGES]
            for k in LANGUAGES for w in FUNCTION_WORDS[k].split()}
 
 
@@ -76,7 +76,7 @@ class Vocabulary(dict):
         self.clear()
         self.new: list[str] = []
         self.rows = np.zeros((0, 1 + len(PREFIXES)), np.int32)
-        self.marks = np.zeros((0, len(LANGUAGES)), np.float32)
+        self.marks = np.zeros((0, len(LANGUAGES)), np.uint8)
         self.projected = _project(self.model, self.rows)
 
     def __missing__(self, word: str) -> int:
@@ -90,9 +90,9 @@ class Vocabulary(dict):
         words = [WORD.findall(text.lower()) if text else [] for text in texts]
         out = [np.fromiter(map(self.__getitem__, w), np.int32, len(w)) for w in words]
         if self.new:
-            none = [0.0] * len(LANGUAGES)
+            none = [0] * len(LANGUAGES)
             self.rows = np.concatenate([self.rows, np.array([self.model.rows(w) for w in self.new], np.int32)])
-            self.marks = np.concatenate([self.marks, np.array([_MEMBER.get(w, none) for w in self.new], np.float32)])
+            self.marks = np.concatenate([self.marks, np.array([_MEMBER.get(w, none) for w in self.new], np.uint8)])
             self.new = []
         return out
 
@@ -182,14 +182,14 @@ def train(texts: list[str | None] | pa.ChunkedArray, labels: list[int], epochs:
         all_rows.append(words.rows)
         all_marks.append(words.marks)
         n += len(words.rows)
-    word_rows, marks = np.concatenate(all_rows), np.concatenate(all_marks)
+    blank = n  # the last row stands for the space between texts
+    rows, marks = np.concatenate([*all_rows, np.zeros((1, 1 + len(PREFIXES)), np.int32)]), np.concatenate(all_marks)
+    del all_rows, all_marks
     y = np.array(labels, np.float32)
     held = np.arange(len(docs)) % 5 == 4
     fit = np.flatnonzero(~held)
     weight = np.where(y == 1, 0.5 / max(y[fit].mean(), 1e-6), 0.5 / max(1 - y[fit].mean(), 1e-6))
     squares = {k: np.full_like(getattr(model, k), 1e-3) for k in ("embedding", "weights", "bias", "out")}
-    blank = len(word_rows)
-    rows = np.concatenate([word_rows, np.zeros((1, word_rows.shape[1]), np.int32)])
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         order = rng.permutation(fit)
@@ -197,7 +197,7 @@ def train(texts: list[str | None] | pa.ChunkedArray, labels: list[int], epochs:
             _step(model, squares, [docs[i] for i in order[a:a + batch]], y[order[a:a + batch]],
                   weight[order[a:a + batch]], rows, blank, rate)
     held_docs, held_y = [d for d, h in zip(docs, held) if h], y[held]
-    score = np.concatenate([_sample_logits(model, word_rows, held_docs[a:a + 100]) for a in range(0, len(held_docs), 100)])
+    score = np.concatenate([_sample_logits(model, rows, held_docs[a:a + 100]) for a in range(0, len(held_docs), 100)])
     lang = language_of(marks, held_docs)
     common = _cut(score, held_y) if held_y.any() else 0.0
     model.thresholds[:] = common
