@@ -96,3 +96,15 @@ def pad_pmf(probabilities: Column | str, width: int = N_BUCKETS) -> Column:
     """Pad a probability array with zeros to ``width`` entries (classes unseen in training)."""
     p = _c(probabilities)
     return F.concat(p, F.array_repeat(F.lit(0.0), F.greatest(F.lit(width) - F.size(p), F.lit(0))))
+
+
+def given_unpaid(pmf: Column | str, days: Column, edges: Sequence[int] = BUCKET_EDGES) -> Column:
+    """``pmf`` of an invoice known to be unpaid ``days`` after its issue.
+
+    Buckets up to that day get 0 and the others share their sum; if that is 0, the last bucket gets 1.
+    """
+    e = F.array(*[F.lit(int(x)) for x in edges])
+    left = F.zip_with(_c(pmf), e, lambda p, edge: F.when(edge > days, p).otherwise(F.lit(0.0)))
+    total = F.aggregate(left, F.lit(0.0), lambda acc, x: acc + x)
+    last = F.array(*[F.lit(0.0)] * (len(edges) - 1), F.lit(1.0))
+    return F.when(total > 0, F.transform(left, lambda x: x / total)).otherwise(last)

@@ -5,7 +5,7 @@ of an invoice is its row with the greatest ``loaded_at``; exact repeats of a row
 count once, and an invoice whose greatest ``loaded_at`` holds two different rows
 is a conflict: it has no current version and is quarantined instead.
 
-Plan: two hash aggregates, no window.  The first groups by (invoice, load time)
+Plan: two aggregates, no window.  The first groups by (invoice, load time)
 and keeps the smallest and largest row of each load; min and max are combined
 map-side, so copies of a row, however many, collapse before the shuffle.  The
 second groups by invoice and keeps the greatest (load time, smallest row,
@@ -71,7 +71,7 @@ def latest_by(df: DataFrame, key: str, *order_desc: str) -> DataFrame:
     """One row per ``key``: the row that sorts first by ``order_desc`` columns, descending.
 
     Implemented as an aggregate of ``max_by`` over a struct ordering, so it needs one
-    shuffle on ``key`` and no sort of whole partitions.
+    shuffle on ``key`` and no window.
     """
     values = [c for c in df.columns if c != key]
     ordering = F.struct(*order_desc)

@@ -12,6 +12,7 @@ from cashcast.constants import BUCKET_EDGES, TRAIN_CUTOFF, WEEKDAYS, history_col
 from cashcast.functions.buckets import bucket_index, days_bucket
 from cashcast.functions.calendar import one_hot_calendar_columns, weekday_code, weekday_name
 from cashcast.operators.history import attach_history, entity_state
+from cashcast.operators.ranking import with_position
 from cashcast.plans.history import _history_sql
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, load_current_invoices
 from cashcast.sources import versioned as V
@@ -160,20 +161,14 @@ def supplier_test_slice(spark: SparkSession, data_dir: str,
 
 
 def supplier_invoice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers ranked by labelled test invoices with an amount; non-null input counts.
-
-    The ranking window runs over one row per supplier, after aggregation.
-    """
-    from pyspark.sql import Window
-
+    """Suppliers ranked by labelled test invoices with an amount; non-null input counts."""
     rows = labelled_rows(load_invoice_features(spark, data_dir)).where(F.col("split") == "test")
     counts = (rows.groupBy("supplier_number")
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.count("invoice_amt").alias("n_invoice_amt"),
                    F.count("avg_payer_prev_days_to_pay").alias("n_payer_history"),
                    F.count("avg_vendor_prev_days_to_pay").alias("n_vendor_history")))
-    w = Window.orderBy(F.col("n_invoice_amt").desc(), F.col("supplier_number").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    return with_position(counts, "rank", [], "n_invoice_amt", "supplier_number", descending=True)
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

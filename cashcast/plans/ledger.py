@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cashcast.operators.ranking import with_position
 from cashcast.operators.versions import annotate_versions, conflicting_rows, current_from_annotated
 from cashcast.sources.tables import LEDGER_SCHEMA, read_ledger, run_dir, work_dir, write_table
 
@@ -25,6 +26,26 @@ WITH top AS (
 SELECT cand.* FROM cand JOIN single USING (unique_invoice_id)
 """
 
+LEDGER_BY_PAYER_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY unique_payer_id
+                             ORDER BY clear_date NULLS LAST, unique_invoice_id)::INTEGER AS payer_position
+FROM ({CURRENT_INVOICES_SQL}) c
+"""
+
+INVOICE_VERSION_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT unique_invoice_id, supplier_number, unique_payer_id, invoice_date, clear_date,
+         invoice_amt, days_to_pay, memo, loaded_at
+  FROM invoice_ledger
+), loads AS (
+  SELECT unique_invoice_id, loaded_at, count(*) AS versions,
+         lead(loaded_at) OVER (PARTITION BY unique_invoice_id ORDER BY loaded_at) AS valid_to
+  FROM versions GROUP BY 1, 2
+)
+SELECT v.* EXCLUDE (loaded_at), v.loaded_at AS valid_from, l.valid_to
+FROM versions v JOIN loads l USING (unique_invoice_id, loaded_at) WHERE l.versions = 1
+"""
+
 INVALID_LEDGER_ROWS_SQL = f"""
 WITH cur AS ({CURRENT_INVOICES_SQL}),
 top AS (
@@ -93,6 +114,35 @@ def current_invoices(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.schema(LEDGER_SCHEMA).parquet(out_path)
 
 
+def ledger_by_payer(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the current ledger ordered by payer, payment date and invoice, with each invoice's place at its payer.
+
+    Files hold ranges of that order, so a filter on payers or payment dates skips most of
+    them.  Unpaid invoices and those without a payer come last.
+    """
+    out_path = out_path or run_dir(spark, "ledger_by_payer", source=data_dir)
+    placed = with_position(load_current_invoices(spark, data_dir), "payer_position",
+                           ["unique_payer_id"], "clear_date", "unique_invoice_id")
+    order = [F.asc_nulls_last("unique_payer_id"), F.asc_nulls_last("clear_date"), F.asc("unique_invoice_id")]
+    write_table(placed.repartitionByRange(*order).sortWithinPartitions(*order), out_path)
+    return spark.read.schema(placed.schema).parquet(out_path)
+
+
+def invoice_version_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every version of each invoice with the period in which it was current.
+
+    A version is valid from its load to the next load of the invoice, whatever that one
+    brings.  A load with two different rows gives no version but ends the one before it.
+    """
+    out_path = out_path or run_dir(spark, "invoice_version_history", source=data_dir)
+    next_load = F.lead("loaded_at").over(Window.partitionBy("unique_invoice_id").orderBy("loaded_at"))
+    versions = (annotate_versions(read_ledger(spark, data_dir)).withColumn("valid_to", next_load)
+                .where(F.col("_lo").eqNullSafe(F.col("_hi")))
+                .select("unique_invoice_id", "_hi.*", "valid_to").withColumnRenamed("loaded_at", "valid_from"))
+    write_table(versions, out_path)
+    return spark.read.schema(versions.schema).parquet(out_path)
+
+
 def invalid_rows(annotated: DataFrame) -> DataFrame:
     """Quarantine rows ``(unique_invoice_id, loaded_at, reason)`` from an annotated extract."""
     conflicts = conflicting_rows(annotated).withColumn("reason", F.lit("conflict"))

@@ -20,7 +20,7 @@ from cashcast.constants import BUCKET_EDGES, N_BUCKETS, QUANTILE_LEVELS, TRAIN_C
 from cashcast.functions import distributions as dist
 from cashcast.functions.scoring import mean_of, pinball_per_level
 from cashcast.operators import model as M
-from cashcast.plans.cashflow import write_curves
+from cashcast.plans.cashflow import cash_by_period, write_curves
 from cashcast.plans.features import labelled_rows, load_invoice_features
 from cashcast.sources import versioned as V
 from cashcast.sources.tables import input_fingerprint, run_dir, table_path, work_dir, write_table
@@ -231,9 +231,13 @@ def _crps_of(model: PipelineModel, rows: DataFrame) -> tuple[int, float | None]:
 
 def tune_bucket_model(spark: SparkSession, data_dir: str,
                       grid: Sequence[tuple[int, int]] = ((10, 6), (20, 8), (30, 10)),
-                      validation_days: int = 365, cutoff: _dt.date = TRAIN_CUTOFF) -> DataFrame:
+                      validation_days: int = 365, cutoff: _dt.date = TRAIN_CUTOFF,
+                      model_path: str | None = None) -> DataFrame:
     """Fit each (trees, depth) setting on the training period minus its last year, score it on
-    that last year, and flag the best setting by score."""
+    that last year, and flag the best setting by score.
+
+    The best setting is fitted again on the whole training period, and that model is saved.
+    """
     rows = _training_rows(spark, data_dir, cutoff).where(F.col("split") == "train") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -245,9 +249,12 @@ def tune_bucket_model(spark: SparkSession, data_dir: str,
             model = M.bucket_pipeline(num_trees=trees, max_depth=depth).fit(fit_rows)
             n, crps = _crps_of(model, val_rows)
             results.append((trees, depth, n, crps))
+        best = min((r for r in results if r[3] is not None), key=lambda r: r[3], default=None)
+        if best:
+            fit_bucket_model(rows, model_path or _model_path(spark, data_dir, "tuned_bucket_model"),
+                             num_trees=best[0], max_depth=best[1])
     finally:
         rows.unpersist()
-    best = min((r for r in results if r[3] is not None), key=lambda r: r[3], default=None)
     out = [(t, d, n, c, best is not None and (t, d) == best[:2]) for t, d, n, c in results]
     return spark.createDataFrame(out, "num_trees int, max_depth int, n_validation long, crps double, best boolean")
 
@@ -305,3 +312,26 @@ def model_cashflow_curves(spark: SparkSession, data_dir: str, out_path: str | No
     test = _training_rows(spark, data_dir).where(F.col("split") == "test")
     scored = predict_pmf(model, test, (*IDS, "invoice_date", "clear_date", "invoice_amt"))
     return write_curves(scored, out_path or run_dir(spark, "model_cashflow_curves", source=data_dir))
+
+
+def cash_forecast_as_of(spark: SparkSession, data_dir: str, as_of: str = "2019-12-31", out_path: str | None = None,
+                        too_old_path: str | None = None) -> DataFrame:
+    """Cash that the saved model expects after a closing day from the invoices unpaid on it, next to what came in.
+
+    An invoice that is still unpaid cannot land on or before the closing day, so its other
+    buckets share the whole probability.  Invoices issued too long ago for any bucket to
+    land later are not forecast; they are written to a table of their own.
+    """
+    day = F.to_date(F.lit(as_of))
+    unpaid = load_invoice_features(spark, data_dir).where(
+        F.col("invoice_amt").isNotNull() & (F.col("invoice_date") <= day)
+        & (F.col("clear_date").isNull() | (F.col("clear_date") > day)))
+    recent = F.col("invoice_date") > F.date_sub(day, BUCKET_EDGES[-1])
+    write_table(unpaid.where(~recent), too_old_path or run_dir(spark, "unpaid_too_old_to_forecast", source=data_dir))
+    scored = predict_pmf(load_or_fit_bucket_model(spark, data_dir), unpaid.where(recent),
+                         (*IDS, "invoice_date", "clear_date", "invoice_amt"))
+    scored = scored.withColumn("pmf", dist.given_unpaid("pmf", F.datediff(day, "invoice_date")))
+    forecast = cash_by_period(scored, F.col("date")).where(F.col("date") > day)
+    out_path = out_path or run_dir(spark, "cash_forecast_as_of", source=data_dir)
+    write_table(forecast, out_path)
+    return spark.read.schema(forecast.schema).parquet(out_path)

@@ -2,7 +2,8 @@
 
 Every table is read with an explicit schema, so types never depend on how a file
 happens to have been written (dates as dates, money as ``decimal(18,2)``,
-timestamps as session-zone timestamps).  Readers only declare the scan; filters and
+timestamps as session-zone timestamps; those stored without a zone keep
+their clock time in any session).  Readers only declare the scan; filters and
 projections applied later reach the Parquet reader through Catalyst.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,8 +56,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` with the timestamps that the files at ``path`` keep without a zone declared as such."""
+    try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder that has no files yet
+            raise
+        stored = {}
+    zoneless = {k for k, t in stored.items() if isinstance(t, T.TimestampNTZType)}
+    return T.StructType([T.StructField(f.name, T.TimestampNTZType() if f.name in zoneless else f.dataType)
+                         for f in schema])
+
+
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the columns whose type differs from ``schema``."""
+    return df.select(*[F.col(f.name) if df.schema[f.name].dataType == f.dataType
+                       else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return as_declared(spark.read.schema(stored_schema(spark, path, schema)).parquet(path), schema)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from cashcast.plans.features import build_invoice_features, holiday_dates, invoice_features
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, current_invoices_plan
+from cashcast.streaming.ledger import STREAM_DAILY_LOADS_SQL, stream_daily_loads
 from tests.helpers import assert_frames_match, duck_df
 
 
@@ -29,3 +31,17 @@ def test_feature_table_round_trip(spark, sf001, scratch):
     written = invoice_features(spark, sf001, out_path=f"{scratch}/features")
     lazy = build_invoice_features(current_invoices_plan(spark, sf001), holiday_dates(spark, sf001))
     assert_frames_match(written, lazy.toPandas(), ["unique_invoice_id"])
+
+
+def test_load_times_keep_their_clock_time_in_any_session(spark, sf001, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = current_invoices_plan(spark, sf001).selectExpr("unique_invoice_id", "cast(loaded_at as string) AS at").toPandas()
+        loads = stream_daily_loads(spark, sf001, out_dir=scratch).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = duck_df(sf001, f"SELECT unique_invoice_id, loaded_at FROM ({CURRENT_INVOICES_SQL}) c").set_index("unique_invoice_id")
+    assert all(pd.Timestamp(at) == want.loaded_at[i] for i, at in zip(got.unique_invoice_id, got["at"]))
+    days = duck_df(sf001, STREAM_DAILY_LOADS_SQL)
+    assert set(map(str, loads.load_date)) == {str(d)[:10] for d in days.load_date}

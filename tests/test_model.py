@@ -113,3 +113,26 @@ def test_feature_table_is_stored_once_and_filters_reach_it(spark, sf001):
     assert first.inputFiles() == second.inputFiles()
     plan = second.where("supplier_number = 1")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(supplier_number,1)" in plan
+
+
+def test_cash_forecast_lands_after_the_closing_day_and_keeps_the_total(spark, sf001, scratch):
+    from cashcast.plans.features import load_invoice_features
+
+    rows = MD.cash_forecast_as_of(spark, sf001, out_path=f"{scratch}/f", too_old_path=f"{scratch}/old").collect()
+    unpaid = load_invoice_features(spark, sf001).where(
+        "invoice_amt IS NOT NULL AND invoice_date <= '2019-12-31' AND (clear_date IS NULL OR clear_date > '2019-12-31')")
+    recent = unpaid.where("datediff(DATE'2019-12-31', invoice_date) < 120").collect()
+    assert recent and min(str(r.date) for r in rows) > "2019-12-31"
+    for supplier in {r.supplier_number for r in recent}:
+        own = [r for r in recent if r.supplier_number == supplier]
+        got = [r for r in rows if r.supplier_number == supplier]
+        assert sum(r.expected for r in got) == pytest.approx(float(sum(r.invoice_amt for r in own)), abs=0.01)
+        assert sum(r.actual for r in got) == sum(r.invoice_amt for r in own if r.clear_date)
+    assert spark.read.parquet(f"{scratch}/old").count() == unpaid.count() - len(recent)
+
+
+def test_tuning_saves_the_best_setting(spark, sf001, scratch):
+    rows = MD.tune_bucket_model(spark, sf001, grid=((1, 1), (3, 3)), model_path=f"{scratch}/tuned").collect()
+    best = next(r for r in rows if r.best)
+    assert best.crps == min(r.crps for r in rows)
+    assert MD.load_model(spark, f"{scratch}/tuned").stages[-1].getNumTrees == best.num_trees

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast.constants import BUCKET_EDGES
 from cashcast.functions import distributions as dist
 from cashcast.functions.buckets import bucket_index, days_bucket
 from cashcast.functions.calendar import weekday_code
@@ -180,3 +181,12 @@ def test_version_choice_with_a_hot_invoice(spark):
     assert got_current == want_current
     assert got_conflicts == want_conflicts
     assert {r[0] for r in got_current} == {1, 3, None}
+
+
+def test_distribution_of_an_invoice_known_to_be_unpaid(spark):
+    early = [0.5] + [0.0] * 23 + [0.25, 0.25]
+    only_early = [1.0] + [0.0] * 25
+    df = spark.createDataFrame([(early, 0), (early, 110), (only_early, 3), (early, -1)], "pmf array<double>, days int")
+    got = [r[0] for r in df.select(dist.given_unpaid("pmf", F.col("days"))).collect()]
+    assert BUCKET_EDGES[24] == 110
+    assert got == [[0.0] * 24 + [0.5, 0.5], [0.0] * 25 + [1.0], [0.0] * 25 + [1.0], early]
