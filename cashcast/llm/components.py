@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.llm.common import stored
@@ -39,6 +39,18 @@ def _stars(parent: dict[int, int], root) -> pa.RecordBatch:
                                        pa.array([r for _, r in pairs], pa.int64())], ["a", "b"])
 
 
+def _with_lowest(edges: DataFrame, parts: int = 64) -> DataFrame:
+    """``edges`` with ``low``, the smallest ``b`` of each ``a``.
+
+    A node may have a large share of all links, so a node's links are spread over ``parts``
+    parts; only one row of each part is brought together.
+    """
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
+    lowest = spread.groupBy("a", "part").agg(F.min("b").alias("low")).withColumn(
+        "low", F.min("low").over(Window.partitionBy("a")))
+    return spread.join(lowest, ["a", "part"]).select("a", "b", "low")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node in ``links`` (``a``, ``b``: long).
 
@@ -51,11 +63,9 @@ def connected(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = _with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         down = large.where("a != b").distinct()
-        low = down.groupBy("a").agg(F.min("b").alias("low"))
-        small = down.join(low, "a").select(F.explode(F.array(
+        small = _with_lowest(down).select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = stored(small.select("e.*").where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
