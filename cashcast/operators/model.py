@@ -14,10 +14,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcast.constants import CATEGORICAL_FEATURES, N_BUCKETS, WEEKDAYS, history_columns
+from cashcast.constants import CATEGORICAL_FEATURES, N_BUCKETS, QUANTILE_LEVELS, WEEKDAYS, history_columns
 from cashcast.functions.distributions import pad_pmf
 
 MISSING = -9999.0
@@ -66,6 +67,39 @@ def predicted_pmf(predictions: DataFrame) -> Column:
     return pad_pmf(vector_to_array("probability"), N_BUCKETS)
 
 
+# ---------------------------------------------------------------- quantile forest
+
+def quantile_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 42,
+                      min_instances_per_node: int = 20, max_bins: int = 64) -> Pipeline:
+    """Feature step, assembler and a regression forest on days to pay that also names each row's leaves."""
+    assembler = VectorAssembler(inputCols=list(ENCODED_INPUTS), outputCol="features", handleInvalid="keep")
+    forest = RandomForestRegressor(labelCol="days_to_pay", featuresCol="features", leafCol="leaves",
+                                   numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=max_bins,
+                                   minInstancesPerNode=min_instances_per_node)
+    return Pipeline(stages=[feature_step(), category_step(), assembler, forest])
+
+
+def _by_leaf(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return predictions.select(*keep, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+
+
+def leaf_quantiles(predictions: DataFrame) -> DataFrame:
+    """Days to pay at each quantile level among the training rows of every leaf of every tree."""
+    levels = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
+    return (_by_leaf(predictions, ["days_to_pay"]).groupBy("tree", "leaf")
+            .agg(F.percentile_approx("days_to_pay", levels, 10_000).alias("leaf_days")))
+
+
+def predicted_quantiles(predictions: DataFrame, leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mean over the trees of the quantiles of the leaf that a row falls into, in ascending order.
+
+    ``leaves`` has at most ``2 ** max_depth`` rows a tree however large the ledger is, so it is broadcast.
+    """
+    means = [F.avg(F.col("leaf_days")[i]) for i in range(len(QUANTILE_LEVELS))]
+    return (_by_leaf(predictions, keys).join(F.broadcast(leaves), ["tree", "leaf"])
+            .groupBy(*keys).agg(F.array_sort(F.array(*means)).alias("quantile_days")))
+
+
 # ---------------------------------------------------------------- hazard form
 
 LAST_HAZARD = N_BUCKETS - 2  # buckets 0..24 have a hazard; the last bucket takes the rest

@@ -171,6 +171,35 @@ def class_frequency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_invoices"), F.avg(loss).alias("crps")))
 
 
+# ---------------------------------------------------------------- quantile model
+
+LEAF_SCHEMA = "tree int, leaf double, leaf_days array<int>"
+
+
+def fit_quantile_model(train: DataFrame, store: str, **params) -> None:
+    """Fit the quantile forest and save it with its leaves' quantiles as one new entry of ``store``."""
+    model = M.quantile_pipeline(**params).fit(train)
+    path = V.attempt_path(store)
+    model.write().save(path)
+    write_table(M.leaf_quantiles(model.transform(train)), f"{path}/leaf_quantiles")
+    V.mark_committed(train.sparkSession, path)
+
+
+def predict_quantiles(spark: SparkSession, store: str, rows: DataFrame, keys: Sequence[str] = IDS) -> DataFrame:
+    """Days to pay at the 11 quantile levels for ``rows``, by the newest model in ``store``."""
+    path = V.committed_attempts(spark, store)[-1]
+    leaves = spark.read.schema(LEAF_SCHEMA).parquet(f"{path}/leaf_quantiles")
+    return M.predicted_quantiles(PipelineModel.load(path).transform(rows), leaves, keys)
+
+
+def train_quantile_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit a forest that predicts days to pay at each quantile level, save it, return the test invoices' forecasts."""
+    store = model_path or _model_path(spark, data_dir, "quantile_model")
+    rows = _training_rows(spark, data_dir)
+    fit_quantile_model(rows.where(F.col("split") == "train"), store)
+    return predict_quantiles(spark, store, rows.where(F.col("split") == "test"))
+
+
 # ---------------------------------------------------------------- hazard model
 
 def _hazard_predict(model: PipelineModel, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

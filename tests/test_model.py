@@ -136,3 +136,18 @@ def test_tuning_saves_the_best_setting(spark, sf001, scratch):
     best = next(r for r in rows if r.best)
     assert best.crps == min(r.crps for r in rows)
     assert MD.load_model(spark, f"{scratch}/tuned").stages[-1].getNumTrees == best.num_trees
+
+
+def test_quantile_model_beats_class_frequencies_and_reloads(spark, sf01, scratch):
+    first = MD.train_quantile_model(spark, sf01, model_path=f"{scratch}/quantiles").collect()
+    test = MD._training_rows(spark, sf01).where(F.col("split") == "test")
+    again = MD.predict_quantiles(spark, f"{scratch}/quantiles", test).collect()
+    assert sorted(first) == sorted(again) and len(first) == test.count()
+    actual = {r[0]: r[1] for r in test.select("unique_invoice_id", "days_bucket").collect()}
+    losses = []
+    for r in first:
+        assert r.quantile_days == sorted(r.quantile_days) and len(r.quantile_days) == 11
+        off = [(q, actual[r.unique_invoice_id] - x) for q, x in zip(MD.QUANTILE_LEVELS, r.quantile_days)]
+        losses.append(sum(max(q * d, (q - 1) * d) for q, d in off) / 11)
+    base = {r.split: r.crps for r in MD.class_frequency_baseline(spark, sf01).collect()}["test"]
+    assert sum(losses) / len(losses) < base

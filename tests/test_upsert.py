@@ -7,6 +7,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from cashcast.plans import feature_updates as FU
+from cashcast.plans.features import INVOICE_FEATURES_SQL, holiday_dates
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, ledger_upsert
 from cashcast.sources import versioned as V
 from cashcast.sources.tables import read_ledger
@@ -65,3 +67,18 @@ def test_replaced_extract_is_merged_and_streamed_anew(spark, sf001, odd, scratch
         expected = duck_df(source, CURRENT_INVOICES_SQL)
         assert_frames_match(ledger_upsert(spark, scratch), expected, KEY)
         assert_frames_match(stream_current_invoices(spark, scratch), expected, KEY)
+
+
+def test_feature_updates_in_load_order_with_replays_and_a_stop(spark, odd, scratch):
+    raw, holidays = read_ledger(spark, odd), holiday_dates(spark, odd)
+    expected = duck_df(odd, INVOICE_FEATURES_SQL)
+    t = [F.to_timestamp(F.lit(d)) for d in ("2018-01-01", "2019-01-01")]
+    FU.create_features(spark, scratch, raw.where(F.col("loaded_at") < t[0]), holidays)
+    middle = raw.where((F.col("loaded_at") >= t[0]) & (F.col("loaded_at") < t[1]))
+    FU.upsert_features(spark, scratch, middle, holidays, 0, 1)
+    last = raw.where(F.col("loaded_at") >= t[1])
+    # A stop between the merge of the ledger and that of the features, then the same update again.
+    FU.upsert_ledger(spark, f"{scratch}/ledger", last, 1, 2)
+    assert_frames_match(FU.upsert_features(spark, scratch, last, holidays, 1, 2), expected, KEY)
+    assert_frames_match(FU.upsert_features(spark, scratch, last, holidays, 2, 3), expected, KEY)
+    assert spark.read.parquet(V.committed_version_path(spark, f"{scratch}/changes", 3)).isEmpty()
