@@ -1,15 +1,16 @@
 """Finds test items that leaked into training texts, whole, edited or paraphrased.
 
 Texts become words (runs of letters and digits, lower case).  A seed is a run of three
-words of a test item; each item keeps the half of its seeds that the fewest documents
-contain, so that common phrases start no comparison.  Documents and items that share a
-seed are candidates, and a Smith-Waterman alignment of the item with the words around the
-seed decides: its score, as a share of the score of an exact copy, must reach ``least``.
-
-The documents are scanned twice, for the seeds' frequencies and for the candidates.  Both
-scans use a bit table of fixed size that holds the seeds' hashes, and exact joins settle
-what the table lets through, so test sets of any size work.  Items are compared in parts of
-at most ``PART`` words.  Null texts, and items of fewer than three words, match nothing.
+words of a test item.  Documents and items that share any seed are candidates, and a
+Smith-Waterman alignment of the item with the words around the seed decides: its score, as
+a share of the score of an exact copy, must reach ``least``.  No seed is left out for being
+frequent, as those that edited copies still share are frequent just because of the copies.
+Pairs with too few words in common to reach ``least`` are not aligned.
+
+The documents are scanned once, with a bit table of fixed size that holds the seeds' hashes,
+and exact joins settle what the table lets through, so test sets of any size work.  Items are
+compared in parts of at most ``PART`` words.  Null texts, and items of fewer than three words,
+match nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.llm.common import blocks, read_table, stored
@@ -91,27 +92,6 @@ def _bit_table(seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def seed_frequencies(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``seed`` and ``n_docs``, the number of documents that contain it, for the seeds found in any."""
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(seeds))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _Hashes()
-        for b in blocks(batches, "text", 4_000_000):
-            words, offsets = _words(b.column("text").to_pylist(), memo)
-            key = _seeds(words)
-            high, low = _slots(key)
-            at = np.flatnonzero(table.value[high] & table.value[low])
-            doc = np.searchsorted(offsets, at, "right") - 1
-            at = at[at + SEED <= offsets[doc + 1]]
-            pairs = {(int(k), int(d)) for k, d in zip(key[at].view(np.int64), np.searchsorted(offsets, at, "right"))}
-            found, n = np.unique(np.array([k for k, _ in pairs], np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["seed", "n"])
-
-    found = docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n_docs"))
-    return found.join(seeds, "seed", "left_semi")
-
-
 def passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Parts of the documents that contain seeds: ``doc_id``, ``start``, ``words`` and the ``seeds`` found.
 
@@ -167,16 +147,17 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     return best / np.maximum(MATCH * long_a, 1)
 
 
+def can_reach(least: float, item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether the text has enough of the item's words for a score of ``least``: no other word adds to it."""
+    return np.count_nonzero(np.isin(item, text)) >= least * len(item)
+
+
 def leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` of every document and test item that align well enough."""
     parts = stored(item_parts(items), "test-item-parts")
     seeds = parts.select("item_id", "part", F.explode("seeds").alias("seed")).distinct()
-    counts = seed_frequencies(docs, seeds)
-    own = Window.partitionBy("item_id", "part")  # PART rows at most
-    rare = stored(seeds.join(counts, "seed").withColumn("middle", F.percentile("n_docs", 0.5).over(own))
-                  .where("n_docs <= middle").select("seed", "item_id", "part"), "rare-seeds")
-    found = stored(passages(docs, rare), "seeded-passages")
-    pairs = (found.select("doc_id", "start", F.explode("seeds").alias("seed")).join(rare, "seed")
+    found = stored(passages(docs, seeds), "seeded-passages")
+    pairs = (found.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed")
              .select("doc_id", "start", "item_id", "part").distinct())
     both = (pairs.join(found.select("doc_id", "start", F.col("words").alias("text_words")), ["doc_id", "start"])
             .join(parts.select("item_id", "part", "words"), ["item_id", "part"])
@@ -184,12 +165,15 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                b = whole.slice(at, 256)
-                score = align([x.values.to_numpy() for x in b.column("words")], [x.values.to_numpy() for x in b.column("text_words")])
-                keep = pa.array(score >= least)
+            items, texts = ([x.values.to_numpy() for x in whole.column(c)] for c in ("words", "text_words"))
+            near = [i for i, pair in enumerate(zip(items, texts)) if can_reach(least, *pair)]
+            near.sort(key=lambda i: len(texts[i]))  # texts aligned together are padded to the longest
+            for at in range(0, len(near), 256):
+                rows = np.array(near[at:at + 256])
+                score = align([items[i] for i in rows], [texts[i] for i in rows])
+                keep = pa.array(rows[score >= least])
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id").filter(keep), b.column("item_id").filter(keep), pa.array(score[score >= least])],
+                    [whole.column("doc_id").take(keep), whole.column("item_id").take(keep), pa.array(score[score >= least])],
                     ["doc_id", "item_id", "score"])
 
     types = [f"{c} {both.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id")]

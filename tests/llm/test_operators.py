@@ -109,6 +109,15 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1)}
 
 
+def test_edited_copies_are_found_beside_whole_ones(spark):
+    items = [[f"{k}{i}" for i in range(40)] for k in "abc"]
+    fifth, fourth = ([f"x{i}" if i % n == n - 1 else w for i, w in enumerate(item)] for n, item in zip((5, 4), items))
+    texts = [" ".join(t) for t in (fifth, fourth, items[2][:20], *items)]
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                  spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 3) for i in range(6)}
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = np.random.default_rng(2)
     pairs = [(rng.integers(1, 5, rng.integers(3, 12)), rng.integers(1, 5, rng.integers(3, 20))) for _ in range(30)]
