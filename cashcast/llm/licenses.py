@@ -7,13 +7,17 @@ window inside an exact copy equals an indexed one and always meets it; where edi
 window two thirds of its shingles, four bands still meet with a probability of 98.8 %, and a
 notice has several windows.  Templates too short to hold a whole long window of any text use windows of one shingle.
 Templates that a window retrieves are verified: the part of the text around the window must
-contain at least ``least`` of the template's shingles.
+contain at least ``least`` of the template's shingles.  A template of fewer than five words is
+one shingle of its whole length, and is found where a text has just these words in a row.
 
-Null texts and texts of fewer than five words have no shingles and no notice.
+Null texts and texts without words have no notice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,7 @@ TEMPLATES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -56,14 +61,15 @@ def _computed(df: DataFrame, name: str, column: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(column)).alias(name))
 
 
-def _shingled(df: DataFrame) -> DataFrame:
-    """``df`` with ``hashes``, the hashed shingles of its ``text`` in order."""
+def _shingled(df: DataFrame, lengths: list[int]) -> DataFrame:
+    """``df`` with ``hashes<n>``, the hashed runs of n words of its ``text`` in order, for each n of ``lengths``."""
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    w = F.col("words")
-    n = F.size("words") - SHINGLE
-    places = F.when(n >= 0, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(places, lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE))))
-    return _computed(_computed(df, "words", words), "hashes", hashes).drop("words")
+    df, w = _computed(df, "words", words).drop("text"), F.col("words")
+    for length in lengths:
+        n = F.size("words") - length
+        places = F.when(n >= 0, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
+        df = _computed(df, f"hashes{length}", F.transform(places, lambda i: F.xxhash64(*(w[i + k] for k in range(length)))))
+    return df.drop("words")
 
 
 def _bands(starts: Column) -> Column:
@@ -76,34 +82,45 @@ def _bands(starts: Column) -> Column:
 
 
 def license_templates(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """``license``, ``template`` (its number), ``hashes`` and the indexed ``keys`` of each template."""
+    """``license``, ``template`` (its number), ``length`` (words in a shingle), ``hashes`` and the indexed ``keys`` of each template."""
     rows = spark.createDataFrame([(k, i, t) for i, (k, t) in enumerate(templates)], "license string, template int, text string")
     size = F.size("hashes")
     long = F.flatten(F.transform(_bands(F.sequence(F.lit(0), size - LONG)), lambda w: w["keys"]))
-    return (_shingled(rows).where(size > 0).drop("text")
+    lengths = list(range(SHINGLE, 0, -1))
+    longest = F.coalesce(*(F.when(F.size(f"hashes{n}") > 0, F.struct(F.lit(n).alias("length"), F.col(f"hashes{n}").alias("hashes")))
+                           for n in lengths))
+    return (_shingled(rows, lengths).select("license", "template", longest.alias("shingles")).where("shingles is not null")
+            .select("license", "template", "shingles.*")
             .withColumn("keys", F.array_distinct(F.when(size >= LONG + LONG // 2, long).otherwise(F.col("hashes")))))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``license``, ``containment`` (the best) and ``first_word`` of each notice kind in each document."""
     size = F.size("hashes")
-    known = F.lit([k for r in templates.select("keys").collect() for k in r["keys"]])  # a fixed list of templates
+    chosen = templates.select("length", "keys").collect()  # a fixed list of templates
+    known = F.lit([k for r in chosen for k in r["keys"]])
+    short = sorted({r["length"] for r in chosen} - {SHINGLE})
     # Every second window of a text overlaps its neighbours by half; a short rest still gets one.
     starts = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - LONG // 2, F.lit(0)), F.lit(LONG // 2))).otherwise(
         F.array().cast("array<int>"))
     def meets(keys: Column) -> Column:
         return F.arrays_overlap(keys, known)
 
-    single = F.transform("hashes", lambda h, i: F.struct(i.alias("start"), F.array(h).alias("keys")))
-    found = (_computed(_shingled(docs.select("doc_id", "text")).drop("text"), "windows", _bands(starts))
-             .where(meets(F.flatten(F.transform("windows", lambda w: w["keys"]))) | meets(F.col("hashes")))
-             .select("doc_id", "hashes", F.explode(F.filter(F.concat(single, "windows"), lambda w: meets(w["keys"]))).alias("w"))
+    def single(hashes: str) -> Column:
+        return F.transform(hashes, lambda h, i: F.struct(i.alias("start"), F.array(h).alias("keys")))
+
+    runs = ["hashes", *(f"hashes{n}" for n in short)]
+    texts = _shingled(docs.select("doc_id", "text"), [SHINGLE, *short]).withColumnRenamed(f"hashes{SHINGLE}", "hashes")
+    found = (_computed(texts, "windows", _bands(starts))
+             .where(reduce(or_, map(meets, map(F.col, runs)), meets(F.flatten(F.transform("windows", lambda w: w["keys"])))))
+             .select("doc_id", "hashes", F.explode(F.filter(F.concat(*map(single, runs), "windows"), lambda w: meets(w["keys"]))).alias("w"))
              .select("doc_id", "hashes", "w.start", F.explode("w.keys").alias("key")))
-    index = templates.select("license", "template", F.array_distinct("hashes").alias("wanted"), F.explode("keys").alias("key"))
+    index = templates.select("license", "length", F.array_distinct("hashes").alias("wanted"), F.explode("keys").alias("key"))
     reach = F.size("wanted")
     part = F.slice("hashes", F.greatest(F.col("start") - reach, F.lit(0)) + 1, 2 * reach + LONG)
+    share = F.when(F.col("length") < SHINGLE, 1.0).otherwise(F.size(F.array_intersect("wanted", part)) / reach)
     return (found.join(F.broadcast(index), "key")  # as small as the fixed list of templates
-            .select("doc_id", "license", "start", (F.size(F.array_intersect("wanted", part)) / reach).alias("containment"))
+            .select("doc_id", "license", "start", share.alias("containment"))
             .where(F.col("containment") >= least).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word")))
 

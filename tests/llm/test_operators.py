@@ -196,6 +196,14 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(0, "MIT"), (1, "MIT")]
 
 
+def test_notices_shorter_than_a_shingle(spark):
+    texts = ["word " * 30 + "\nAll rights reserved.", "ALL RIGHTS RESERVED", "all rights are reserved " * 5, "all rights", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(table, licenses.license_templates(spark)).collect()
+    assert sorted((r.doc_id, r.license, r.containment, r.first_word) for r in found) == [
+        (0, "All-Rights-Reserved", 1.0, 30), (1, "All-Rights-Reserved", 1.0, 0)]
+
+
 def test_languages_toxicity_and_quality_run_on_odd_rows(spark, docs):
     rng = random.Random(4)
     sample = [("the cat and the dog " + words(rng, 20), "en") for _ in range(30)] + [("der hund und die katze " + words(rng, 20), "de") for _ in range(30)]
