@@ -9,8 +9,8 @@ Pairs with too few words in common to reach ``least`` are not aligned.
 
 The documents are scanned once, with a bit table of fixed size that holds the seeds' hashes,
 and exact joins settle what the table lets through, so test sets of any size work.  Items are
-compared in parts of at most ``PART`` words.  Null texts, and items of fewer than three words,
-match nothing.
+compared in as few parts of about equal length as hold ``PART`` words at most, so no short rest
+is compared alone.  Null texts, and items of fewer than three words, match nothing.
 """
 
 from __future__ import annotations
@@ -71,8 +71,9 @@ def item_parts(items: DataFrame) -> DataFrame:
         memo = _Hashes()
         for b in blocks(batches, "text"):
             words, offsets = _words(b.column("text").to_pylist(), memo)
-            out = [(i, k, words[x:min(x + PART, z)]) for i, a, z in zip(b.column("item_id").to_pylist(), offsets, offsets[1:])
-                   for k, x in enumerate(range(a, z, PART)) if min(x + PART, z) - x >= SEED]
+            out = [(i, k, words[a + (z - a) * k // n:a + (z - a) * (k + 1) // n])
+                   for i, a, z in zip(b.column("item_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()) if z - a >= SEED
+                   for n in [-(-(z - a) // PART)] for k in range(n)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _, _ in out], b.schema.field("item_id").type), pa.array([k for _, k, _ in out], pa.int32()),
                  pa.array([w.view(np.int64) for _, _, w in out], pa.list_(pa.int64())),

@@ -118,6 +118,14 @@ def test_edited_copies_are_found_beside_whole_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 3) for i in range(6)}
 
 
+def test_the_end_of_a_long_item_is_no_leak(spark):
+    item, other = ([f"{k}{i}" for i in range(decontamination.PART + 3)] for k in "ab")
+    texts = [" ".join(t) for t in (other + item[-3:], other[:50] + item)]
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                  spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [1]
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = np.random.default_rng(2)
     pairs = [(rng.integers(1, 5, rng.integers(3, 12)), rng.integers(1, 5, rng.integers(3, 20))) for _ in range(30)]
