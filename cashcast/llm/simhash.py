@@ -151,6 +151,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, with all their columns."""
-    firsts = groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that have the smallest id of their group, with all their columns.
+
+    Rows without an id all stay.  Of rows with the same id and text one stays; different texts
+    with the same id may be different documents, and stay if the id is the smallest of a group.
+    """
+    firsts = stored(groups(docs).where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "simhash-firsts")
+    once, repeated = firsts.where(F.col("count") == 1), firsts.where(F.col("count") > 1)
+    kept = docs.join(once, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(docs.columns)

@@ -82,6 +82,13 @@ def test_similar_fingerprints_are_grouped(spark):
         assert {v: found.get(v, v) for v in values} == label
 
 
+def test_rows_without_an_id_and_repeated_rows(spark):
+    a, b, c, d = (words(random.Random(i), 60) for i in range(4))
+    rows = [(a, 1), (a, 2), (b, None), (c, 3), (c, 3), (d, 3)]
+    kept = simhash.keep_one_per_group(spark, spark.createDataFrame(rows, "text string, doc_id long"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(a, 1), (b, None), (c, 3), (d, 3)], key=str)
+
+
 def test_fingerprint_follows_its_definition():
     import xxhash
 
