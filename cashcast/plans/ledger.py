@@ -172,24 +172,22 @@ def ledger_upsert(spark: SparkSession, data_dir: str, cut: str = "2019-07-01 00:
                   table_root: str | None = None) -> DataFrame:
     """Merge the loads from ``cut`` on into the stored current ledger built from earlier loads.
 
-    The stored ledger (version 0) is the current ledger over loads before ``cut``,
-    created once.  The batch is merged into version 0 and written as version 1:
-    per invoice the greatest load wins, new invoices are inserted and a conflicting
-    tie removes the invoice.  A changed extract or another ``cut`` starts from a new
-    version 0, unless ``table_root`` names the folder to use.  Re-running the job, or stopping it half-way and
-    running it again, rewrites version 1 from the same inputs.
+    The stored ledger (version 0) is the current ledger over loads before ``cut``, created
+    once.  The batch is merged into it and what it changes is added as version 1: per invoice
+    the greatest load wins, new invoices are inserted and a conflicting tie removes the
+    invoice.  A changed extract or another ``cut`` starts from a new version 0, unless
+    ``table_root`` names the folder to use.  Re-running the job, or stopping it half-way and
+    running it again, gives version 1 from the same inputs.
     """
     from cashcast.sources import versioned as V
     from cashcast.sources.tables import input_fingerprint, table_path
-    from cashcast.streaming.ledger import upsert_ledger
+    from cashcast.streaming.ledger import create_ledger, read_current_ledger, upsert_ledger
 
     extract = input_fingerprint(spark, table_path(data_dir, "invoice_ledger"))
     root = table_root or f"{work_dir(spark, 'ledger_upsert', source=f'{data_dir}/{extract}/{cut[:10]}')}"
     raw = read_ledger(spark, data_dir)
     t = F.to_timestamp(F.lit(cut))
     if 0 not in V.committed_versions(spark, f"{root}/current"):
-        annotated = annotate_versions(raw.where(F.col("loaded_at") < t))
-        V.write_version(conflicting_rows(annotated), f"{root}/conflicts", 0)
-        V.write_version(current_from_annotated(annotated), f"{root}/current", 0)
-    _, merged = upsert_ledger(spark, root, raw.where(F.col("loaded_at") >= t), 0, 1)
-    return merged
+        create_ledger(root, raw.where(F.col("loaded_at") < t), raw.count())
+    upsert_ledger(spark, root, raw.where(F.col("loaded_at") >= t), 0, 1)
+    return read_current_ledger(spark, root, 1)

@@ -99,7 +99,7 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the folder layout of stored tables, models and stream progress.  It is part
 # of every work folder, so progress saved under another layout is never resumed.
-STORAGE_LAYOUT = 2
+STORAGE_LAYOUT = 3
 
 
 def work_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
