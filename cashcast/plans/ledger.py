@@ -128,17 +128,22 @@ def ledger_by_payer(spark: SparkSession, data_dir: str, out_path: str | None = N
     return spark.read.schema(placed.schema).parquet(out_path)
 
 
-def invoice_version_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write every version of each invoice with the period in which it was current.
+def dated_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each invoice with the period in which it was current (lazy).
 
     A version is valid from its load to the next load of the invoice, whatever that one
     brings.  A load with two different rows gives no version but ends the one before it.
     """
-    out_path = out_path or run_dir(spark, "invoice_version_history", source=data_dir)
     next_load = F.lead("loaded_at").over(Window.partitionBy("unique_invoice_id").orderBy("loaded_at"))
-    versions = (annotate_versions(read_ledger(spark, data_dir)).withColumn("valid_to", next_load)
-                .where(F.col("_lo").eqNullSafe(F.col("_hi")))
-                .select("unique_invoice_id", "_hi.*", "valid_to").withColumnRenamed("loaded_at", "valid_from"))
+    return (annotate_versions(raw).withColumn("valid_to", next_load)
+            .where(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select("unique_invoice_id", "_hi.*", "valid_to").withColumnRenamed("loaded_at", "valid_from"))
+
+
+def invoice_version_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every version of each invoice with the period in which it was current."""
+    out_path = out_path or run_dir(spark, "invoice_version_history", source=data_dir)
+    versions = dated_versions(read_ledger(spark, data_dir))
     write_table(versions, out_path)
     return spark.read.schema(versions.schema).parquet(out_path)
 

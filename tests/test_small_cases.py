@@ -190,3 +190,15 @@ def test_distribution_of_an_invoice_known_to_be_unpaid(spark):
     got = [r[0] for r in df.select(dist.given_unpaid("pmf", F.col("days"))).collect()]
     assert BUCKET_EDGES[24] == 110
     assert got == [[0.0] * 24 + [0.5, 0.5], [0.0] * 25 + [1.0], [0.0] * 25 + [1.0], early]
+
+
+def test_payment_curve_counts_unpaid_invoices_while_they_are_open(spark):
+    from cashcast.plans.payment_curves import payment_curves
+
+    observed = spark.createDataFrame([(1, 5, True), (1, 10, True), (1, 7, False), (2, 500, False), (2, 121, True)],
+                                     "supplier_number long, day int, paid boolean")
+    got = {(r.supplier_number, r.bucket_edge): (r.at_risk, r.paid_share) for r in payment_curves(observed, "supplier_number").collect()}
+    assert len(got) == 2 * len(BUCKET_EDGES)
+    third = pytest.approx(1 / 3)
+    assert (got[1, 4], got[1, 5], got[1, 7], got[1, 9], got[1, 11]) == ((3, 0.0), (3, third), (2, third), (1, third), (0, 1.0))
+    assert got[2, 120] == (2, 0.0)
