@@ -212,6 +212,59 @@ def rescored_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_l.median") - F.col("_f.median")).alias("shift"))
 
 
+def fair_supplier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores per supplier, drawn towards the mean of all invoices where few invoices back them.
+
+    A supplier's own mean counts in full only as far as suppliers really differ: the spread
+    between them, beyond what chance explains, is set against the spread within (empirical Bayes).
+    """
+    scores = (_scored_current(spark, data_dir).where(F.col("supplier_number").isNotNull())
+              .select("supplier_number", row_score().alias("loss"))
+              .groupBy("supplier_number").agg(F.count(F.lit(1)).alias("n_invoices"), F.avg("loss").alias("crps"),
+                                              F.var_pop("loss").alias("spread")))
+    n, own = F.col("n_invoices"), F.col("crps")
+    whole = scores.agg(F.sum(n).alias("n_all"), F.count(F.lit(1)).alias("suppliers"),
+                       (F.sum(n * own) / F.sum(n)).alias("mean"), F.sum(n * F.col("spread")).alias("within_sum"),
+                       F.sum(n * own * own).alias("square_sum"), F.sum(n * n).alias("n_squares"))
+    n_all, suppliers, mean = F.col("n_all"), F.col("suppliers"), F.col("mean")
+    within = F.when(n_all > suppliers, F.col("within_sum") / (n_all - suppliers))
+    between_sum = F.col("square_sum") - n_all * mean * mean
+    between = F.when(suppliers > 1, F.greatest(F.lit(0.0), (between_sum - (suppliers - 1) * within)
+                                               / (n_all - F.col("n_squares") / n_all)))
+    spreads = whole.select("mean", within.alias("within"), between.alias("between"))  # one row
+    weight = F.coalesce(F.when(F.col("between") > 0, F.col("between") / (F.col("between") + F.col("within") / n)), F.lit(0.0))
+    return (scores.crossJoin(F.broadcast(spreads))
+            .select("supplier_number", "n_invoices", "crps", (mean + (own - mean) * weight).alias("fair_crps")))
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of model versions, the difference of their scores on shared invoices and its 95% interval.
+
+    An invoice that is hard for one version is hard for the other, so the differences per invoice
+    are compared, not the two means.  Their mean is close to normal for the many invoices that
+    versions share, which gives the interval in the same pass and the same one for any partitioning.
+    """
+    fc = read_payment_forecasts(spark, data_dir).where(dist.is_valid_pmf("pmf")) \
+        .select("unique_invoice_id", "model_version", "pmf")
+    inv = labelled_invoices(spark, data_dir).select("unique_invoice_id", "days_bucket")
+    losses = (with_predicted_days(fc.join(inv, "unique_invoice_id"))
+              .groupBy("unique_invoice_id", "model_version").agg(F.min(row_score()).alias("loss")))
+    scored = losses.groupBy("unique_invoice_id").agg(
+        F.array_sort(F.collect_list(F.struct("model_version", "loss"))).alias("versions"))  # one entry per version
+    pairs = (scored.where(F.size("versions") > 1)
+             .select("versions", F.posexplode("versions").alias("place", "a"))
+             .select("a", F.explode(F.slice("versions", F.col("place") + 2, F.size("versions"))).alias("b")))
+    n = F.col("n_invoices")
+    half = 1.96 * F.col("deviation") / F.sqrt(n)
+    return (pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b"))
+            .agg(F.count(F.lit(1)).alias("n_invoices"), F.avg("a.loss").alias("crps_a"), F.avg("b.loss").alias("crps_b"),
+                 F.stddev_samp(F.col("b.loss") - F.col("a.loss")).alias("deviation"))
+            .where(n > 1)
+            .withColumn("difference", F.col("crps_b") - F.col("crps_a"))
+            .select("version_a", "version_b", "n_invoices", "crps_a", "crps_b", "difference",
+                    (F.col("difference") - half).alias("low"), (F.col("difference") + half).alias("high")))
+
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 _VALID_PMF = "(pmf IS NOT NULL AND len(pmf) = 26 AND NOT list_bool_or(list_transform(pmf, lambda x: x IS NULL OR isnan(x))))"
@@ -345,3 +398,29 @@ DISTRIBUTION_WIDE_SQL = f"""
 SELECT unique_invoice_id, supplier_number, unique_payer_id, {_WIDE_P}, {_WIDE_Q}
 FROM (SELECT *, {_quantile_days_sql('pmf')} AS qd FROM {_CURRENT_VALID})
 """
+
+FAIR_SUPPLIER_SCORES_SQL = f"""
+WITH l AS (SELECT supplier_number, {_ROW_LOSS} AS loss FROM {_SCORED_CURRENT} r WHERE supplier_number IS NOT NULL),
+s AS (SELECT supplier_number, count(*) AS n, avg(loss) AS m FROM l GROUP BY 1),
+t AS (SELECT (SELECT avg(loss) FROM l) AS m, sum(n) AS n, count(*) AS j,
+        (SELECT sum((l.loss - s.m) ** 2) FROM l JOIN s USING (supplier_number)) / nullif(sum(n) - count(*), 0) AS w,
+        sum(n ** 2) AS squares FROM s),
+b AS (SELECT t.*, greatest(0, ((SELECT sum(s.n * (s.m - t.m) ** 2) FROM s) - (j - 1) * w) / nullif(n - squares / n, 0)) AS b FROM t)
+SELECT s.supplier_number, s.n AS n_invoices, s.m AS crps,
+  CASE WHEN b.b > 0 AND b.j > 1 AND b.w IS NOT NULL THEN b.m + (s.m - b.m) * b.b / (b.b + b.w / s.n) ELSE b.m END AS fair_crps
+FROM s, b
+"""
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH r AS (
+  SELECT f.unique_invoice_id, f.model_version, l.days_bucket, {_quantile_days_sql('f.pmf')} AS pred
+  FROM payment_forecasts f JOIN {_LABELLED} l USING (unique_invoice_id)
+  WHERE {_VALID_PMF.replace('pmf', 'f.pmf')}
+), k AS (SELECT unique_invoice_id, model_version, min({_ROW_LOSS}) AS loss FROM r GROUP BY 1, 2),
+p AS (
+  SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS n_invoices, avg(a.loss) AS crps_a,
+    avg(b.loss) AS crps_b, avg(b.loss - a.loss) AS difference, 1.96 * stddev_samp(b.loss - a.loss) / sqrt(count(*)) AS h
+  FROM k a JOIN k b ON a.unique_invoice_id = b.unique_invoice_id AND a.model_version < b.model_version GROUP BY 1, 2
+)
+SELECT * EXCLUDE (h), difference - h AS low, difference + h AS high FROM p WHERE n_invoices > 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cashcast.operators.ranking import with_position
 from cashcast.operators.versions import annotate_versions, conflicting_rows, current_from_annotated
+from cashcast.operators.zorder import in_parts
 from cashcast.sources.tables import LEDGER_SCHEMA, read_ledger, run_dir, work_dir, write_table
 
 # Current invoices in DuckDB SQL: the row at each id's greatest loaded_at, when that
@@ -128,6 +129,19 @@ def ledger_by_payer(spark: SparkSession, data_dir: str, out_path: str | None = N
     return spark.read.schema(placed.schema).parquet(out_path)
 
 
+def ledger_by_any_key(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the current ledger in parts that each cover a small range of payers, suppliers and issue dates.
+
+    ``ledger_by_payer`` serves one key; here all three count alike (Z-order).  Each part is a
+    folder, and a filter on any of the three skips the parts whose file statistics rule them out.
+    """
+    out_path = out_path or run_dir(spark, "ledger_by_any_key", source=data_dir)
+    ledger = load_current_invoices(spark, data_dir)
+    placed = in_parts(ledger, ["unique_payer_id", "supplier_number", "invoice_date"], "unique_invoice_id")
+    write_table(placed, out_path, partition_by=["part"])
+    return spark.read.schema(placed.schema).parquet(out_path)
+
+
 def dated_versions(raw: DataFrame) -> DataFrame:
     """Every version of each invoice with the period in which it was current (lazy).
 
