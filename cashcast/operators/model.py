@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import IsotonicRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.constants import CATEGORICAL_FEATURES, N_BUCKETS, QUANTILE_LEVELS, WEEKDAYS, history_columns
-from cashcast.functions.distributions import pad_pmf
+from cashcast.functions.distributions import cumulative, pad_pmf
 
 MISSING = -9999.0
 NUMERIC_INPUTS = ("invoice_amt", *history_columns("payer"), *history_columns("vendor"),
@@ -67,6 +68,41 @@ def predicted_pmf(predictions: DataFrame) -> Column:
     return pad_pmf(vector_to_array("probability"), N_BUCKETS)
 
 
+# ---------------------------------------------------------------- correction of stated chances
+
+STEPS = 1000  # the correction is a table over chances 0, 1/STEPS ... 1
+
+
+def fit_correction(predictions: DataFrame) -> list[float]:
+    """How often invoices really were paid by an edge, for each stated chance of it.
+
+    ``predictions`` has ``pmf`` and ``bucket_index``.  Isotonic regression (pool adjacent violators)
+    gives the rising function nearest to what happened.  Its input is one row per step of the
+    chance, whatever the number of invoices.
+    """
+    pairs = F.transform(F.slice(cumulative("pmf"), 1, N_BUCKETS - 1), lambda c, k: F.struct(
+        F.round(F.least(c, F.lit(1.0)) * STEPS).alias("step"), (F.col("bucket_index") <= k).cast("double").alias("paid")))
+    steps = (predictions.select(F.inline(pairs)).groupBy((F.col("step") / STEPS).alias("chance"))
+             .agg(F.avg("paid").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")))
+    fitted = IsotonicRegression(featuresCol="chance", weightCol="weight").fit(steps)
+    grid = np.arange(STEPS + 1) / STEPS
+    return np.interp(grid, fitted.boundaries.toArray(), fitted.predictions.toArray()).tolist()
+
+
+def corrected_pmf(pmf: Column, correction: list[float]) -> Column:
+    """``pmf`` after its running sum went through the correction, between two steps in proportion."""
+    table = F.array(*[F.lit(x) for x in correction])
+
+    def correct(chance: Column) -> Column:
+        place = F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0)) * STEPS
+        step = F.least(F.floor(place), F.lit(STEPS - 1)).cast("int")
+        low, high = F.get(table, step), F.get(table, step + 1)
+        return low + (high - low) * (place - step)
+
+    sums = F.concat(F.array(F.lit(0.0)), F.transform(F.slice(cumulative(pmf), 1, N_BUCKETS - 1), correct), F.array(F.lit(1.0)))
+    return F.zip_with(F.slice(sums, 2, N_BUCKETS), F.slice(sums, 1, N_BUCKETS), lambda now, before: F.greatest(now - before, F.lit(0.0)))
+
+
 # ---------------------------------------------------------------- quantile forest
 
 def quantile_pipeline(num_trees: int = 20, max_depth: int = 8, seed: int = 42,
@@ -94,7 +130,9 @@ def predicted_quantiles(predictions: DataFrame, leaves: DataFrame, keys: Sequenc
     """Mean over the trees of the quantiles of the leaf that a row falls into, in ascending order.
 
     ``leaves`` has at most ``2 ** max_depth`` rows a tree however large the ledger is, so it is broadcast.
+    Rows are dealt by their first key before they multiply, so their parts are already together.
     """
+    predictions = predictions.repartition(keys[0])
     means = [F.avg(F.col("leaf_days")[i]) for i in range(len(QUANTILE_LEVELS))]
     return (_by_leaf(predictions, keys).join(F.broadcast(leaves), ["tree", "leaf"])
             .groupBy(*keys).agg(F.array_sort(F.array(*means)).alias("quantile_days")))
@@ -113,8 +151,11 @@ def hazard_rows(rows: DataFrame) -> DataFrame:
 
 
 def scoring_steps(rows: DataFrame) -> DataFrame:
-    """Every invoice at every step k = 0..24, for scoring the hazard model."""
-    return rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(LAST_HAZARD))))
+    """Every invoice at every step k = 0..24, for scoring the hazard model.
+
+    Invoices are dealt over the tasks before they multiply, so regrouping their steps moves nothing.
+    """
+    return rows.repartition("unique_invoice_id").withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(LAST_HAZARD))))
 
 
 def hazard_pipeline(max_iter: int = 20, step_size: float = 0.5, max_depth: int = 5, seed: int = 42,

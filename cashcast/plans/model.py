@@ -33,8 +33,9 @@ def _training_rows(spark: SparkSession, data_dir: str, cutoff=TRAIN_CUTOFF) -> D
 
 
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    extract = input_fingerprint(spark, table_path(data_dir, "invoice_ledger"))  # a new extract needs a new model
-    return f"{work_dir(spark, 'models', name, source=data_dir)}/fp={extract}"
+    """Where the model for the present extract and calendar is kept; a change of either needs a new one."""
+    prints = "-".join(input_fingerprint(spark, table_path(data_dir, t)) for t in ("invoice_ledger", "holiday_calendar"))
+    return f"{work_dir(spark, 'models', name, source=data_dir)}/fp={prints}"
 
 
 def save_model(model: PipelineModel, store: str) -> PipelineModel:
@@ -140,6 +141,38 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")))
 
 
+# ---------------------------------------------------------------- recalibrated bucket model
+
+def fit_recalibrated_model(train: DataFrame, store: str, held_out: int = 5, **params) -> None:
+    """Fit the bucket model on most of ``train`` and its correction on the rest; save both as one entry of ``store``.
+
+    One training invoice in ``held_out`` serves the correction only.
+    """
+    rest = F.pmod(F.xxhash64("unique_invoice_id"), F.lit(held_out)) == 0
+    model = M.bucket_pipeline(**params).fit(train.where(~rest))
+    correction = M.fit_correction(predict_pmf(model, train.where(rest), ("bucket_index",)))
+    path = V.attempt_path(store)
+    model.write().save(path)
+    write_table(train.sparkSession.createDataFrame([(correction,)], "correction array<double>"), f"{path}/correction")
+    V.mark_committed(train.sparkSession, path)
+
+
+def predict_recalibrated(spark: SparkSession, store: str, rows: DataFrame, keep: Sequence[str] = IDS) -> DataFrame:
+    """The model's distribution of each row and the corrected one, by the newest model in ``store``."""
+    path = V.committed_attempts(spark, store)[-1]
+    correction = spark.read.schema("correction array<double>").parquet(f"{path}/correction").first()[0]
+    return (predict_pmf(PipelineModel.load(path), rows, keep)
+            .withColumn("recalibrated_pmf", M.corrected_pmf(F.col("pmf"), correction)))
+
+
+def recalibrated_bucket_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save a bucket model whose stated chances come true about as often as stated; return test distributions."""
+    store = model_path or _model_path(spark, data_dir, "recalibrated_bucket_model")
+    rows = _training_rows(spark, data_dir)
+    fit_recalibrated_model(rows.where(F.col("split") == "train"), store)
+    return predict_recalibrated(spark, store, rows.where(F.col("split") == "test"))
+
+
 # ---------------------------------------------------------------- class-frequency baseline
 
 def class_frequencies(train: DataFrame) -> list[float]:

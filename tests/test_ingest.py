@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from cashcast.plans.features import build_invoice_features, holiday_dates, invoice_features
-from cashcast.plans.ledger import CURRENT_INVOICES_SQL, current_invoices_plan
+from cashcast.plans.ledger import CURRENT_INVOICES_SQL, INVALID_LEDGER_ROWS_SQL, current_invoices, current_invoices_plan
 from cashcast.streaming.ledger import STREAM_DAILY_LOADS_SQL, stream_daily_loads
 from tests.helpers import assert_frames_match, duck_df
 
@@ -27,6 +27,16 @@ def test_current_versions_ignore_order_and_files(spark, odd):
     assert_frames_match(got, duck_df(odd, CURRENT_INVOICES_SQL), ["unique_invoice_id"])
 
 
+def test_ingestion_writes_current_and_conflicting_rows(spark, odd, scratch):
+    returned = current_invoices(spark, odd, f"{scratch}/current", f"{scratch}/conflicts")
+    expected = duck_df(odd, CURRENT_INVOICES_SQL)
+    for rows in (returned, spark.read.parquet(f"{scratch}/current")):
+        assert_frames_match(rows, expected, ["unique_invoice_id"])
+    conflicts = duck_df(odd, f"SELECT unique_invoice_id, loaded_at FROM ({INVALID_LEDGER_ROWS_SQL}) WHERE reason = 'conflict'")
+    assert len(conflicts)
+    assert_frames_match(spark.read.parquet(f"{scratch}/conflicts"), conflicts, ["unique_invoice_id", "loaded_at"])
+
+
 def test_feature_table_round_trip(spark, sf001, scratch):
     written = invoice_features(spark, sf001, out_path=f"{scratch}/features")
     lazy = build_invoice_features(current_invoices_plan(spark, sf001), holiday_dates(spark, sf001))

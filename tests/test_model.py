@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +152,49 @@ def test_quantile_model_beats_class_frequencies_and_reloads(spark, sf01, scratch
         losses.append(sum(max(q * d, (q - 1) * d) for q, d in off) / 11)
     base = {r.split: r.crps for r in MD.class_frequency_baseline(spark, sf01).collect()}["test"]
     assert sum(losses) / len(losses) < base
+
+
+def _calibration_error(chances, paid):
+    band = np.minimum((chances * 10).astype(int), 9)
+    return sum(abs(chances[band == b].mean() - paid[band == b].mean()) * (band == b).mean() for b in set(band))
+
+
+def test_recalibration_makes_stated_chances_come_true(spark, sf01, scratch):
+    first = MD.recalibrated_bucket_model(spark, sf01, model_path=f"{scratch}/recalibrated").collect()
+    rows = MD._training_rows(spark, sf01).where(F.col("split") == "test")
+    keep = ("unique_invoice_id", "bucket_index", "days_bucket", "split")
+    again = MD.predict_recalibrated(spark, f"{scratch}/recalibrated", rows, keep)
+    loaded = {r.unique_invoice_id: r for r in again.collect()}
+    assert {r.unique_invoice_id: r.recalibrated_pmf for r in first} == {k: r.recalibrated_pmf for k, r in loaded.items()}
+    paid = np.array([[r.bucket_index <= k for k in range(25)] for r in loaded.values()])
+    errors = {}
+    for name in ("pmf", "recalibrated_pmf"):
+        pmf = np.array([r[name] for r in loaded.values()])
+        assert pmf.shape[1] == 26 and pmf.min() >= 0 and np.allclose(pmf.sum(axis=1), 1, atol=1e-9)
+        errors[name] = _calibration_error(np.minimum(pmf.cumsum(axis=1)[:, :25], 1).ravel(), paid.ravel())
+    assert errors["recalibrated_pmf"] < max(errors["pmf"], 0.01)
+    own, corrected = (MD._crps_by_split(again.select("split", "days_bucket", F.col(c).alias("pmf"))).first().crps
+                      for c in ("pmf", "recalibrated_pmf"))
+    assert corrected <= 1.01 * own
+
+
+def test_early_stopping_keeps_the_trees_that_helped(spark, sf001):
+    rows = {r.split: r for r in MD.early_stopped_training(spark, sf001, max_iter=12, step_size=1.0, validation_tol=0.05).collect()}
+    labelled = {r.split: r["count"] for r in MD._training_rows(spark, sf001).groupBy("split").count().collect()}
+    assert {k: r.n_invoices for k, r in rows.items()} == labelled
+    assert len({r.trees for r in rows.values()}) == 1 and 1 <= rows["test"].trees < 12
+
+
+def test_importance_covers_all_inputs(spark, sf001):
+    rows = MD.feature_importance(spark, sf001).orderBy("rank").collect()
+    assert sorted(r.feature for r in rows) == sorted(MD.M.INPUT_NAMES) and [r["rank"] for r in rows] == list(range(1, 15))
+    weights = [r.importance for r in rows]
+    assert weights == sorted(weights, reverse=True) and min(weights) >= 0 and abs(sum(weights) - 1) < 1e-9
+
+
+def test_steps_of_an_invoice_regroup_without_a_shuffle(spark, sf001, scratch):
+    MD.train_hazard_model(spark, sf001, model_path=f"{scratch}/h", max_iter=1)
+    rows = MD._training_rows(spark, sf001)
+    plan = MD._hazard_predict(MD.load_model(spark, f"{scratch}/h"), rows, ("unique_invoice_id",))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning(unique_invoice_id") == 1
