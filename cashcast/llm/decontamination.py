@@ -1,10 +1,17 @@
 """Finds test items that leaked into training texts, whole, edited or paraphrased.
 
-Texts become words (runs of letters and digits, lower case).  A seed is a run of three
-words of a test item.  Documents and items that share any seed are candidates, and a
-Smith-Waterman alignment of the item with the words around the seed decides: its score, as
-a share of the score of an exact copy, must reach ``least``.  No seed is left out for being
-frequent, as those that edited copies still share are frequent just because of the copies.
+Texts become words (runs of letters and digits, lower case).  A seed is three words of a test
+item in their order, with up to two other words between them.  Documents and items that share
+any seed are candidates, and a Smith-Waterman alignment of the item with the words around the
+seed decides: its score, as a share of the score of an exact copy, must reach ``least``.  Where it
+reaches one half and over six words match, some three matching words in a row have at most two
+others between them in the item and in the text, so they are a seed of both, however the copy
+was edited.
+
+Seeds have to be rare: where other words stand between the three, two of them at least must not
+be function words.  Only copies that have no such words in common but these may be missed.  Seeds
+of three words side by side all count.  No seed is left out for being frequent among the
+documents, as those that edited copies still share are frequent just because of the copies.
 Pairs with too few words in common to reach ``least`` are not aligned.
 
 The documents are scanned once, with a bit table of fixed size that holds the seeds' hashes,
@@ -25,12 +32,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm.common import blocks, read_table, stored
+from cashcast.llm.common import FUNCTION_WORDS, blocks, read_table, stored
 
 WORD = re.compile(r"\w+")
 SEED = 3
+SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 4), (0, 2, 4), (0, 3, 4))  # places of a seed's words
 PART = 128
-_SLOTS = 22  # bits of a slot number in the bit table
+_SLOTS = 26  # bits of a slot number in the bit table
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -49,20 +57,37 @@ def _words(texts: list[str | None], memo: _Hashes) -> tuple[np.ndarray, np.ndarr
     return np.fromiter(map(memo.__getitem__, chain.from_iterable(words)), np.uint64, offsets[-1]), offsets
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """Hash of every run of SEED words."""
-    n = len(words) - SEED + 1
-    key = np.zeros(max(n, 0), np.uint64)
-    for j in range(SEED if n > 0 else 0):
-        key = (key ^ words[j:j + n]) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(31)
-    return key
+_FUNCTION_WORDS = np.sort(np.fromiter({xxhash.xxh3_64_intdigest(w) for text in FUNCTION_WORDS.values() for w in text.split()},
+                                      np.uint64))
+
+
+def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every seed with the places of its first word and after its last, in the order of the first."""
+    rare = _FUNCTION_WORDS[np.minimum(np.searchsorted(_FUNCTION_WORDS, words), len(_FUNCTION_WORDS) - 1)] != words
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for shape in SHAPES:
+        n = max(len(words) - shape[-1], 0)
+        at = np.arange(n)
+        if shape != SHAPES[0]:
+            at = np.flatnonzero(sum(rare[j:j + n].astype(np.int8) for j in shape) >= 2)
+        key = np.zeros(len(at), np.uint64)
+        for j in shape:
+            key = (key ^ words[at + j]) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(31)
+        found.append((key, at, at + shape[-1] + 1))
+    key, at, end = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(at, kind="stable")
+    return key[order], at[order], end[order]
 
 
 def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds >> np.uint64(64 - _SLOTS)).astype(np.int64), (seeds & np.uint64((1 << _SLOTS) - 1)).astype(np.int64)
 
 
+def _in_table(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
 def item_parts(items: DataFrame) -> DataFrame:
     """``item_id``, ``part``, its ``words`` (hashes) and their ``seeds`` for every item of three words or more."""
     id_type = items.schema["item_id"].dataType.simpleString()
@@ -77,7 +102,7 @@ def item_parts(items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _, _ in out], b.schema.field("item_id").type), pa.array([k for _, k, _ in out], pa.int32()),
                  pa.array([w.view(np.int64) for _, _, w in out], pa.list_(pa.int64())),
-                 pa.array([_seeds(w).view(np.int64) for _, _, w in out], pa.list_(pa.int64()))],
+                 pa.array([np.unique(_seeds(w)[0]).view(np.int64) for _, _, w in out], pa.list_(pa.int64()))],
                 ["item_id", "part", "words", "seeds"])
 
     return items.select("item_id", "text").mapInArrow(
@@ -85,12 +110,15 @@ def item_parts(items: DataFrame) -> DataFrame:
 
 
 def _bit_table(seeds: DataFrame) -> np.ndarray:
-    """A table of 2^22 truth values, true in both slots of every seed."""
+    """A table of 2^26 bits, true in both slots of every seed; 8 MB whatever the number of seeds."""
     low = F.col("seed").bitwiseAND(F.lit((1 << _SLOTS) - 1))
-    slots = seeds.select(F.explode(F.array(F.shiftrightunsigned("seed", 64 - _SLOTS), low)).alias("slot")).distinct()
-    table = np.zeros(1 << _SLOTS, bool)
-    table[slots.toPandas()["slot"].to_numpy(np.int64)] = True  # at most 2^22 numbers, whatever the number of seeds
-    return table
+    slots = seeds.select(F.explode(F.array(F.shiftrightunsigned("seed", 64 - _SLOTS), low)).alias("slot"))
+    chunks = (slots.groupBy(F.shiftright("slot", 15).cast("int").alias("chunk"))
+              .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")))
+    table = np.zeros((1 << (_SLOTS - 15), 1 << 12), np.uint8)
+    for chunk, bits in chunks.toLocalIterator():
+        table[chunk] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -105,22 +133,24 @@ def passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         memo = _Hashes()
         for b in blocks(batches, "text", 4_000_000):
             words, offsets = _words(b.column("text").to_pylist(), memo)
-            key = _seeds(words)
+            key, at, seed_end = _seeds(words)
             high, low = _slots(key)
-            at = np.flatnonzero(table.value[high] & table.value[low])
-            doc = np.searchsorted(offsets, at, "right") - 1
-            inside = at + SEED <= offsets[doc + 1]
-            at, doc = at[inside], doc[inside]
+            hit = np.flatnonzero(_in_table(table.value, high))
+            hit = hit[_in_table(table.value, low[hit])]
+            doc = np.searchsorted(offsets, at[hit], "right") - 1
+            inside = seed_end[hit] <= offsets[doc + 1]
+            hit, doc = hit[inside], doc[inside]
+            key, at = key[hit], at[hit]
             # A passage ends where the next seed is far, or when it has grown long.
             new = np.flatnonzero(np.r_[np.ones(min(1, len(at)), bool), (np.diff(at) > PART // 2) | (np.diff(doc) != 0)
                                        | (np.diff(at // (8 * PART)) != 0)])
             last = np.r_[new[1:], len(at)][:len(new)] - 1
             start = np.maximum(at[new] - PART, offsets[doc[new]])
-            end = np.minimum(at[last] + SEED + PART, offsets[doc[new] + 1])
+            end = np.minimum(at[last] + SHAPES[-1][-1] + 1 + PART, offsets[doc[new] + 1])
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id").take(pa.array(doc[new])), pa.array(start - offsets[doc[new]]),
                  pa.array([words[a:z].view(np.int64) for a, z in zip(start, end)], pa.list_(pa.int64())),
-                 pa.array([np.unique(key[at[a:z + 1]]).view(np.int64) for a, z in zip(new, last)], pa.list_(pa.int64()))],
+                 pa.array([np.unique(key[a:z + 1]).view(np.int64) for a, z in zip(new, last)], pa.list_(pa.int64()))],
                 ["doc_id", "start", "words", "seeds"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, start long, words array<long>, seeds array<long>")

@@ -21,8 +21,8 @@ large corpus is neither possible in one task nor needed, so three steps narrow t
 Blocks of documents first settle what repeats within them, so each sends one row per key
 at most, however often it repeats.
 
-A null text is empty.  Documents without an id lose nothing.  Rows with one id count as one
-document and must have the same text.
+A null text is empty.  Equal texts with one id count as one document.  Documents without an id,
+and those whose id also stands for another text, lose nothing and count nowhere as an earlier copy.
 """
 
 from __future__ import annotations
@@ -319,9 +319,15 @@ def cut_texts(docs: DataFrame, length: int = 100, crowd: int = 2000) -> DataFram
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                        F.struct(*others).alias("row"))
-    known = rows.where(F.col("doc_id").isNotNull())
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(b"")))
+    unclear = stored(rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+                     .agg(F.min(text_hash).alias("a"), F.max(text_hash).alias("b")).where("a != b").select("doc_id"), "unclear-ids")
+    known, nameless = rows.where(F.col("doc_id").isNotNull()), rows.where(F.col("doc_id").isNull())
+    if not unclear.isEmpty():
+        nameless = nameless.unionByName(known.join(unclear, "doc_id", "left_semi"))
+        known = known.join(unclear, "doc_id", "left_anti")
     spans = repeated_spans(known, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    nameless = rows.where(F.col("doc_id").isNull()).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    nameless = nameless.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, "text", 16_000_000):

@@ -51,6 +51,15 @@ def test_repeated_passages_equal_brute_force(docs, length, crowd):
     assert got == brute_cut(docs.collect(), length)
 
 
+def test_texts_that_share_an_id_stay_whole(spark):
+    rng = random.Random(12)
+    a, b, c = (words(rng, 50) for _ in range(3))
+    rows = [(1, a, 5), (2, a + b, 6), (2, c, 7), (3, b, 8), (4, a, 9), (4, a, 9), (5, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = sorted((r.doc_id, r.text) for r in repeated_passages.drop_repeated_passages(spark, docs, "").collect())
+    assert got == sorted([(1, a), (2, a + b), (2, c), (3, b), (4, ""), (4, ""), (5, "")])
+
+
 def test_long_texts_are_cut_in_pieces(spark, monkeypatch):
     rng = random.Random(5)
     text = words(rng, 900)
@@ -125,6 +134,35 @@ def test_edited_copies_are_found_beside_whole_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 3) for i in range(6)}
 
 
+def test_recall_of_edited_copies_against_alignment_of_all_pairs(spark):
+    """Copies with words replaced, inserted, left out or cut off, some so often that no three words stay together."""
+    rng = random.Random(6)
+    vocabulary = words(rng, 300).split() + "the of and to in is that it for was with as on are".split() * 10
+    items = [rng.choices(vocabulary, k=rng.randint(8, 60)) for _ in range(40)]
+    items += [[f"k{i}" for i in range(40)], [f"m{i}" for i in range(40)]]
+    texts = []
+    for item in items[:40] * 6:
+        rate, copy = rng.choice([0.1, 0.2, 0.3, 0.4]), []
+        for w in item:
+            kind = rng.random() / rate
+            copy += [rng.choice(vocabulary), w] if kind < 0.4 else [rng.choice(vocabulary)] if kind < 0.8 else [] if kind < 1 else [w]
+        cut = copy[:int(len(copy) * rng.choice([0.6, 1, 1]))]
+        texts.append(rng.choices(vocabulary, k=30) + cut + rng.choices(vocabulary, k=30))
+    texts.append([x for i, w in enumerate(items[40]) for x in ([w, f"x{i}"] if i % 2 else [w])])
+    texts.append([f"x{i}" if i % 3 == 2 else w for i, w in enumerate(items[41])])
+    number = {w: i for i, w in enumerate({w for t in items + texts for w in t})}
+    coded = [[np.array([number[w] for w in t]) for t in group] for group in (items, texts)]
+    expected = set()
+    for i, item in enumerate(coded[0]):
+        score = decontamination.align([item] * len(texts), coded[1])
+        expected |= {(d, i) for d in np.flatnonzero(score >= 0.5).tolist()}
+    found = decontamination.leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                  spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert {(240, 40), (241, 41)} <= got <= expected
+    assert len(got) >= 0.98 * len(expected) > 100
+
+
 def test_the_end_of_a_long_item_is_no_leak(spark):
     item, other = ([f"{k}{i}" for i in range(decontamination.PART + 3)] for k in "ab")
     texts = [" ".join(t) for t in (other + item[-3:], other[:50] + item)]
