@@ -1,7 +1,7 @@
 """Writes web pages as WARC archives in shards, and reads the archives back.
 
-The writer is deterministic: rows are dealt to shards by ranges of the id whose limits
-follow from the ids alone, and sorted, and every record is compressed on its own with fixed
+The writer is deterministic: rows are dealt to shards of bounded size by ranges of the id whose
+limits follow from the ids alone, and sorted, and every record is compressed on its own with fixed
 settings.  A shard rolls to a new file once ``file_bytes`` compressed bytes are reached.
 Each file gets a temporary name and its final one when it is complete; a task that is run
 again writes the same file once more.  The manifest, a small Parquet table of the files with
@@ -9,7 +9,8 @@ their sizes, digests and ids, is written last, and readers take only the files i
 
 Of pages with equal payloads of at least ``least`` bytes, the one with the smallest id is
 stored as a response; the others are revisits that refer to it and have no payload.  Headers,
-lengths and digests are made anew.  A null payload is empty.  Rows with a null id are last.
+lengths and digests are made anew.  A null payload is empty.  Rows with a null id are last and
+always responses.  Rows that share an id are pages of their own, each judged by its payload.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,10 +27,10 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashcast.llm.common import blocks, read_table, shared_folder
+from cashcast.llm.common import blocks, read_table, shared_folder, stored
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _FILES = "file string, shard int, n_records long, n_bytes long, sha256 string, first_id long, last_id long"
@@ -94,17 +96,47 @@ def parse(stream: BinaryIO) -> Iterator[dict]:
                "refers_to": int(h["X-Refers-To-Page-ID"]) if revisit else None}
 
 
-def shard_limits(ids: DataFrame, rows: int, most: int = 1000) -> list[int]:
-    """Ids at which shards of about ``rows`` rows start; shards grow where there would be more than ``most``.
+def with_shard(dealt: DataFrame, pages: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """``dealt`` with the number of the ``shard`` of each row, and how many shards there are.
 
-    They are taken from about 50 ids for each shard that a hash chooses, so they do not
-    depend on how the table is stored.
+    A shard holds about ``rows`` of the ``pages``, in order of the id.
+
+    Limits come from about 50 ids for each shard that a hash chooses, so they do not depend on how
+    the table is stored.  Finding them takes two steps, each with about the square root of the
+    number of shards: limits of ranges first, then those of the shards within each range.  Pages
+    without id are dealt over shards of their own, the last ones.
     """
-    n = ids.count()
-    rows = max(rows, n // most)
+    ids = pages.select("page_id").where("page_id is not null")
+    n, nameless = pages.agg(F.count("page_id"), F.count_if(F.col("page_id").isNull())).first()
+    ranges = math.ceil(math.sqrt(-(-n // rows))) or 1
+
+    def chosen(every: int) -> DataFrame:
+        return ids.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
+
+    sample = sorted(r[0] for r in chosen(max(1, n // (50 * ranges))).collect())
+    limits = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+    number = _count_up_to(F.array(*map(F.lit, limits)).cast("array<bigint>"))
+
     every = max(1, rows // 50)
-    sample = [r[0] for r in ids.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).orderBy("page_id").collect()]
-    return sorted(set(sample[rows // every::rows // every])) if n > rows else []
+    per_shard = max(1, rows // every)
+    starts = F.filter(F.array_sort(F.collect_list("page_id")), lambda _, i: (i > 0) & (i % per_shard == 0))
+    found = chosen(every).groupBy(number.alias("range")).agg(F.array_distinct(starts).alias("starts"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over the few ranges
+    shards = (pages.sparkSession.range(len(limits) + 1).select(F.col("id").cast("int").alias("range")).join(found, "range", "left")
+              .withColumn("starts", F.coalesce("starts", F.array().cast("array<bigint>")))
+              .withColumn("before", F.coalesce(F.sum(F.size("starts") + 1).over(earlier), F.lit(0))))
+    shards = stored(shards, "archive-shards")
+    total = shards.agg(F.sum(F.size("starts") + 1)).first()[0]
+    last = -(-nameless // rows)
+    place = F.when(F.col("page_id").isNull(), total + F.pmod(F.xxhash64("payload"), F.lit(max(last, 1)))).otherwise(
+        F.col("before") + _count_up_to(F.col("starts")))
+    dealt = dealt.withColumn("range", F.when(F.col("page_id").isNull(), 0).otherwise(number)).join(shards, "range")
+    return dealt.withColumn("shard", place.cast("int")).drop("range", "starts", "before"), total + last
+
+
+def _count_up_to(limits: F.Column) -> F.Column:
+    """How many of ``limits`` are no greater than the page's id."""
+    return F.size(F.filter(limits, lambda e: e <= F.col("page_id")))
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -118,7 +150,7 @@ def _write_shard(folder: str, file_bytes: int, date: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _open(folder)
         done: list[dict] = []
-        out, file, first = None, {}, None
+        out, file, reference, first = None, {}, None, None
 
         def finish() -> None:
             out.close()
@@ -130,13 +162,15 @@ def _write_shard(folder: str, file_bytes: int, date: str):
             done.append({k: v for k, v in file.items() if k not in ("temporary", "hash")} | {"sha256": file["hash"].hexdigest()})
 
         for b in blocks(batches, "payload"):
-            for page, url, payload, refers, shard in zip(*(b.column(c) for c in ("page_id", "url", "payload", "first", "shard"))):
+            for page, url, payload, digest, refers, shard in zip(
+                    *(b.column(c) for c in ("page_id", "url", "payload", "digest", "first", "shard"))):
+                page, digest = page.as_py(), digest.as_py()
                 if not payload.is_valid:
-                    first = refers.as_py()  # of the page in the next row
+                    reference = page, digest  # of the page in the next rows
+                    first = refers.as_py()
                     continue
-                page = page.as_py()
-                data = record(page, url.as_py(), payload.as_py(), first, date)
-                first = None
+                same = reference == (page, digest)
+                data = record(page, url.as_py(), payload.as_py(), first if same else None, date)
                 if out is not None and file["n_bytes"] + len(data) > file_bytes:
                     finish()
                     out = None
@@ -165,19 +199,17 @@ def write_archives(pages: DataFrame, folder: str, least: int = 100, rows: int =
     spark = pages.sparkSession
     store, path = _open(folder)
     store.create_dir(path)
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rest = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    digests = rest.where(F.octet_length("payload") >= least).select("page_id", F.sha2("payload", 256).alias("digest"))
+                        payload.alias("payload"), F.when(F.octet_length(payload) >= least, F.sha2(payload, 256)).alias("digest"))
+    digests = rest.select("page_id", "digest").where("digest is not null")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
-    limits = shard_limits(rest.select("page_id").where("page_id is not null"), rows)
-    edges = F.array(*(F.lit(x) for x in limits)).cast("array<bigint>")
-    shard = F.when(F.col("page_id").isNull(), len(limits)).otherwise(F.size(F.filter(edges, lambda e: e <= F.col("page_id"))))
+    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     # The reference of a revisit is a row of its own, before that of the page, so pages are shuffled only once.
-    dealt = rest.withColumn("first", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True).select(
-        "page_id", "url", "payload", "first", shard.cast("int").alias("shard"))
-    (dealt.repartitionById(len(limits) + 1, F.col("shard"))
-     .sortWithinPartitions(F.asc_nulls_last("page_id"), F.col("payload").isNotNull(), "url", F.octet_length("payload"))
+    both = rest.withColumn("first", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    dealt, shards = with_shard(both, rest, rows)
+    (dealt.select("page_id", "url", "payload", "digest", "first", "shard").repartitionById(max(shards, 1), F.col("shard"))
+     .sortWithinPartitions("shard", F.asc_nulls_last("page_id"), "digest", F.col("payload").isNotNull(), "url", "payload")
      .mapInArrow(_write_shard(folder, file_bytes, date), _FILES).write.parquet(f"{folder}/manifest"))
     return spark.read.schema(_FILES).parquet(f"{folder}/manifest")
 

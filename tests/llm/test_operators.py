@@ -233,6 +233,28 @@ def test_archives_round_trip(spark, scratch):
         assert revisit or bytes(got[i].payload) == data
 
 
+def test_archives_of_pages_that_share_an_id_keep_every_payload(spark, scratch):
+    same, other = "<p>" + "same " * 40, "<p>" + "other " * 40
+    rows = [(1, "a", same), (5, "b", same), (5, "c", other), (5, "b", same), (7, "d", other), (None, "n", same), (None, "m", same)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w")
+    got = sorted(((r.page_id or 0, r.url, r.refers_to, r.payload and bytes(r.payload).decode()) for r in
+                  warc.read_archives(spark, f"{scratch}/w").collect()), key=str)
+    assert got == sorted([(1, "a", None, same), (5, "b", 1, None), (5, "b", 1, None), (5, "c", None, other), (7, "d", 5, None),
+                          (0, "n", None, same), (0, "m", None, same)], key=str)
+
+
+def test_shards_keep_their_size(spark):
+    """Dense and far apart ids, and some without."""
+    ids = [i if i % 3 else i * 10**12 for i in range(6000)] + [None] * 300
+    pages = spark.createDataFrame([(i, bytes(str(k), "ascii")) for k, i in enumerate(ids)], "page_id long, payload binary")
+    dealt, shards = warc.with_shard(pages, pages, 100)
+    rows = dealt.select("shard", "page_id").collect()
+    sizes = np.bincount([r.shard for r in rows], minlength=shards)
+    assert len(rows) == len(ids) and 40 <= shards <= 90 and sizes.max() <= 250
+    named = sorted((r.page_id, r.shard) for r in rows if r.page_id is not None)
+    assert [s for _, s in named] == sorted(s for _, s in named)
+
+
 def test_page_text_without_the_rest_of_the_page():
     body = "It was the best of the days for all of us, and that is what we have to say about it on this page."
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header>Top</header><nav><a href=x>Home</a></nav>
