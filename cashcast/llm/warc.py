@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 from cashcast.llm.common import blocks, read_table, shared_folder, stored
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+SHARDS_PER_RANGE = 1000
 _FILES = "file string, shard int, n_records long, n_bytes long, sha256 string, first_id long, last_id long"
 _RECORDS = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -102,13 +102,13 @@ def with_shard(dealt: DataFrame, pages: DataFrame, rows: int) -> tuple[DataFrame
     A shard holds about ``rows`` of the ``pages``, in order of the id.
 
     Limits come from about 50 ids for each shard that a hash chooses, so they do not depend on how
-    the table is stored.  Finding them takes two steps, each with about the square root of the
-    number of shards: limits of ranges first, then those of the shards within each range.  Pages
-    without id are dealt over shards of their own, the last ones.
+    the table is stored.  They are found within ranges of a thousand shards each, so neither the
+    driver nor a task sees the ids of all shards.  Pages without id are dealt over shards of their
+    own, the last ones.
     """
     ids = pages.select("page_id").where("page_id is not null")
     n, nameless = pages.agg(F.count("page_id"), F.count_if(F.col("page_id").isNull())).first()
-    ranges = math.ceil(math.sqrt(-(-n // rows))) or 1
+    ranges = -(-n // (SHARDS_PER_RANGE * rows)) or 1
 
     def chosen(every: int) -> DataFrame:
         return ids.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)

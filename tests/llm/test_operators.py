@@ -243,8 +243,10 @@ def test_archives_of_pages_that_share_an_id_keep_every_payload(spark, scratch):
                           (0, "n", None, same), (0, "m", None, same)], key=str)
 
 
-def test_shards_keep_their_size(spark):
+@pytest.mark.parametrize("per_range", [1000, 7])
+def test_shards_keep_their_size(spark, monkeypatch, per_range):
     """Dense and far apart ids, and some without."""
+    monkeypatch.setattr(warc, "SHARDS_PER_RANGE", per_range)
     ids = [i if i % 3 else i * 10**12 for i in range(6000)] + [None] * 300
     pages = spark.createDataFrame([(i, bytes(str(k), "ascii")) for k, i in enumerate(ids)], "page_id long, payload binary")
     dealt, shards = warc.with_shard(pages, pages, 100)
