@@ -319,11 +319,12 @@ def cut_texts(docs: DataFrame, length: int = 100, crowd: int = 2000) -> DataFram
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                        F.struct(*others).alias("row"))
-    text_hash = F.xxhash64(F.coalesce("text", F.lit(b"")))
-    unclear = stored(rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-                     .agg(F.min(text_hash).alias("a"), F.max(text_hash).alias("b")).where("a != b").select("doc_id"), "unclear-ids")
     known, nameless = rows.where(F.col("doc_id").isNotNull()), rows.where(F.col("doc_id").isNull())
-    if not unclear.isEmpty():
+    repeated = stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        text_hash = F.xxhash64(F.coalesce("text", F.lit(b"")))
+        unclear = (known.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+                   .agg(F.min(text_hash).alias("a"), F.max(text_hash).alias("b")).where("a != b").select("doc_id"))
         nameless = nameless.unionByName(known.join(unclear, "doc_id", "left_semi"))
         known = known.join(unclear, "doc_id", "left_anti")
     spans = repeated_spans(known, length, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
