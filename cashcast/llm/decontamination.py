@@ -61,23 +61,19 @@ _FUNCTION_WORDS = np.sort(np.fromiter({xxhash.xxh3_64_intdigest(w) for text in F
                                       np.uint64))
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every seed with the places of its first word and after its last, in the order of the first."""
+def _seeds(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each shape, the hashes of its seeds, the places of their first words, and how many words they span."""
     rare = _FUNCTION_WORDS[np.minimum(np.searchsorted(_FUNCTION_WORDS, words), len(_FUNCTION_WORDS) - 1)] != words
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for shape in SHAPES:
         n = max(len(words) - shape[-1], 0)
-        at = np.arange(n)
+        at = np.arange(n, dtype=np.int32)
         if shape != SHAPES[0]:
-            at = np.flatnonzero(sum(rare[j:j + n].astype(np.int8) for j in shape) >= 2)
+            at = at[sum(rare[j:j + n].astype(np.int8) for j in shape) >= 2]
         key = np.zeros(len(at), np.uint64)
         for j in shape:
             key = (key ^ words[at + j]) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(31)
-        found.append((key, at, at + shape[-1] + 1))
-    key, at, end = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(at, kind="stable")
-    return key[order], at[order], end[order]
+        yield key, at, shape[-1] + 1
 
 
 def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +98,7 @@ def item_parts(items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _, _ in out], b.schema.field("item_id").type), pa.array([k for _, k, _ in out], pa.int32()),
                  pa.array([w.view(np.int64) for _, _, w in out], pa.list_(pa.int64())),
-                 pa.array([np.unique(_seeds(w)[0]).view(np.int64) for _, _, w in out], pa.list_(pa.int64()))],
+                 pa.array([np.unique(np.concatenate([key for key, _, _ in _seeds(w)])).view(np.int64) for _, _, w in out], pa.list_(pa.int64()))],
                 ["item_id", "part", "words", "seeds"])
 
     return items.select("item_id", "text").mapInArrow(
@@ -131,16 +127,19 @@ def passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _Hashes()
-        for b in blocks(batches, "text", 4_000_000):
+        for b in blocks(batches, "text", 2_000_000):
             words, offsets = _words(b.column("text").to_pylist(), memo)
-            key, at, seed_end = _seeds(words)
-            high, low = _slots(key)
-            hit = np.flatnonzero(_in_table(table.value, high))
-            hit = hit[_in_table(table.value, low[hit])]
-            doc = np.searchsorted(offsets, at[hit], "right") - 1
-            inside = seed_end[hit] <= offsets[doc + 1]
-            hit, doc = hit[inside], doc[inside]
-            key, at = key[hit], at[hit]
+            hits = []
+            for key, at, span in _seeds(words):
+                high, low = _slots(key)
+                hit = _in_table(table.value, high) & _in_table(table.value, low)
+                key, at = key[hit], at[hit].astype(np.int64)
+                doc = np.searchsorted(offsets, at, "right") - 1
+                inside = at + span <= offsets[doc + 1]
+                hits.append((key[inside], at[inside], doc[inside]))
+            key, at, doc = (np.concatenate(x) for x in zip(*hits))
+            order = np.argsort(at, kind="stable")
+            key, at, doc = key[order], at[order], doc[order]
             # A passage ends where the next seed is far, or when it has grown long.
             new = np.flatnonzero(np.r_[np.ones(min(1, len(at)), bool), (np.diff(at) > PART // 2) | (np.diff(doc) != 0)
                                        | (np.diff(at // (8 * PART)) != 0)])
