@@ -67,7 +67,7 @@ class Vocabulary(dict):
     """Numbers the words seen so far; each one's embedding rows, language marks and, once the
     model is trained, its projection on every filter offset are kept beside it."""
 
-    def __init__(self, model: TextCnn, most: int = 200_000):
+    def __init__(self, model: TextCnn, most: int = 100_000):
         super().__init__()
         self.model, self.most = model, most
         self.forget()
@@ -275,7 +275,7 @@ def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(shared.value)
-        for b in blocks(batches, "text", 4_000_000):
+        for b in blocks(batches, "text", 1_000_000):
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(scores(shared.value, b.column("text").to_pylist(), words), pa.float64())],
                 ["doc_id", "score"])
@@ -313,7 +313,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(shared.value)
-        for b in blocks(batches, "text", 4_000_000):
+        for b in blocks(batches, "text", 1_000_000):
             yield b.filter(pa.array(scores(shared.value, b.column("text").to_pylist(), words) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)
