@@ -78,6 +78,20 @@ def test_later_payments_do_not_change_earlier_history(spark):
     assert out[7]["payer_prev_days_to_pay"] == 30 and out[7]["avg_payer_prev_days_to_pay"] == 15.0
 
 
+
+def test_history_as_loaded_sends_no_table_through_the_driver(spark):
+    from cashcast.operators.loaded_history import attach_loaded_history
+
+    ledger = _ledger(spark, HISTORY_ROWS)
+    versions = (ledger.withColumnRenamed("loaded_at", "valid_from")
+                .withColumn("valid_to", F.lit(None).cast("timestamp")))
+    out = attach_loaded_history(ledger.select("unique_invoice_id", "unique_payer_id", "invoice_date"), versions,
+                                "unique_payer_id", "payer")
+    assert len(out.collect()) == len(HISTORY_ROWS)
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+
 def test_cash_curve_small_case(spark):
     edges = [0, 5, 10]
     scored = spark.createDataFrame([
