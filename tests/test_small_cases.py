@@ -14,7 +14,7 @@ from cashcast.functions.buckets import bucket_index, days_bucket
 from cashcast.functions.calendar import weekday_code
 from cashcast.functions.scoring import mean_of, pinball_per_level
 from cashcast.operators import cashflow as C
-from cashcast.operators.history import entity_history
+from cashcast.operators.history import entity_history, entity_state
 from cashcast.sources.tables import LEDGER_SCHEMA
 
 D = dt.date
@@ -78,6 +78,10 @@ def test_later_payments_do_not_change_earlier_history(spark):
     assert out[7]["payer_prev_days_to_pay"] == 30 and out[7]["avg_payer_prev_days_to_pay"] == 15.0
 
 
+def test_state_is_kept_only_for_days_on_which_an_invoice_is_dated(spark):
+    rows = entity_state(_ledger(spark, HISTORY_ROWS), "unique_payer_id").collect()
+    assert sorted((r.unique_payer_id, r.day) for r in rows) == sorted({(r[1], r[3]) for r in HISTORY_ROWS})
+
 
 def test_history_as_loaded_sends_no_table_through_the_driver(spark):
     from cashcast.operators.loaded_history import attach_loaded_history
