@@ -95,6 +95,17 @@ def test_history_as_loaded_sends_no_table_through_the_driver(spark):
     assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_current_versions_need_one_exchange(spark):
+    from cashcast.operators.versions import current_versions
+
+    first, second = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    # id 1: a later load wins; 2: a tie of different rows; 3: copies; 4: no load time; 5: a row without one never counts.
+    loads = [(1, "z", first), (1, "a", second), (2, "a", first), (2, "b", first), (3, None, first), (3, None, first),
+             (4, "a", None), (5, "a", first), (5, "b", None)]
+    got = current_versions(spark.createDataFrame(loads, "unique_invoice_id long, memo string, loaded_at timestamp"))
+    assert sorted(map(tuple, got.collect())) == [(1, "a", second), (3, None, first), (5, "a", first)]
+    assert got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
 
 def test_cash_curve_small_case(spark):
     edges = [0, 5, 10]
