@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast.operators import model as M
 from cashcast.plans import model as MD
 
 
@@ -198,3 +199,10 @@ def test_steps_of_an_invoice_regroup_without_a_shuffle(spark, sf001, scratch):
     plan = MD._hazard_predict(MD.load_model(spark, f"{scratch}/h"), rows, ("unique_invoice_id",))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning(unique_invoice_id") == 1
+
+
+def test_training_rows_are_dealt_evenly_once_they_are_many(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "unique_invoice_id").coalesce(1)
+    assert M.spread(rows).rdd.getNumPartitions() == 1
+    held = M.spread(rows, rows_per_task=50).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) >= 20 and max(r["count"] for r in held) < 100 and sum(r["count"] for r in held) == 1000
