@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 import pyarrow.parquet as pq
 
-from cashcast.plans.features import build_invoice_features, holiday_dates, invoice_features
+from cashcast.plans.features import build_invoice_features, features_by_year, holiday_dates, invoice_features
 from cashcast.plans.ledger import CURRENT_INVOICES_SQL, INVALID_LEDGER_ROWS_SQL, current_invoices, current_invoices_plan
 from cashcast.streaming.ledger import STREAM_DAILY_LOADS_SQL, stream_daily_loads
 from tests.helpers import assert_frames_match, duck_df
@@ -43,6 +43,14 @@ def test_feature_table_round_trip(spark, sf001, scratch):
     assert_frames_match(written, lazy.toPandas(), ["unique_invoice_id"])
 
 
+def test_feature_rows_come_in_the_order_of_their_folders(spark, sf001):
+    """Writing in folders by year needs sorted rows; the wide rows of the feature table are not sorted again for it."""
+    rows = features_by_year(current_invoices_plan(spark, sf001), holiday_dates(spark, sf001))
+    sorts = [df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+             for df in (rows, rows.sortWithinPartitions("invoice_year"))]
+    assert sorts[0] == sorts[1] > 0
+
+
 def test_load_times_keep_their_clock_time_in_any_session(spark, sf001, scratch):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
