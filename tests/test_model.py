@@ -206,3 +206,12 @@ def test_training_rows_are_dealt_evenly_once_they_are_many(spark):
     assert M.spread(rows).rdd.getNumPartitions() == 1
     held = M.spread(rows, rows_per_task=50).groupBy(F.spark_partition_id()).count().collect()
     assert len(held) >= 20 and max(r["count"] for r in held) < 100 and sum(r["count"] for r in held) == 1000
+
+
+def test_training_rows_are_stored_while_a_model_is_fitted(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, rows: seen.append((rows, rows.storageLevel.useDisk)))
+    M.fit_spread(M.bucket_pipeline(), MD._training_rows(spark, sf001))
+    (rows, stored), = seen
+    assert stored and not rows.is_cached
+    assert rows.columns == ["unique_invoice_id", *M.INPUT_NAMES, "label"]
