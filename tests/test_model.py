@@ -106,6 +106,7 @@ def test_supplier_scores_and_curves_agree_with_the_model(spark, sf001, scratch):
     curves = MD.model_cashflow_curves(spark, sf001, out_path=f"{scratch}/curves")
     last = {r[0]: r[1] for r in curves.groupBy("supplier_number").agg(F.max_by("actual_cashflow", "date")).collect()}
     assert all(abs(last[k] - v) < 0.01 for k, v in paid.items())
+    assert len(curves.inputFiles()) < len(last)  # not one file or more for each supplier
 
 
 def test_feature_table_is_stored_once_and_filters_reach_it(spark, sf001):
