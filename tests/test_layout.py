@@ -44,3 +44,9 @@ def test_rolling_percentiles_within_rank_error(spark, sf01):
         assert r.n == len(days) and r.median_days <= r.p90_days
         for value, q in ((r.median_days, 0.5), (r.p90_days, 0.9)):
             assert value in days and (days <= value).sum() >= (q - 0.02) * r.n and (days >= value).sum() >= (1 - q - 0.02) * r.n
+
+
+def test_rolling_percentiles_move_one_row_per_payer_and_day(spark, sf001):
+    plan = history.rolling_payment_percentiles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(moved) == 2 and "clear_date" in moved[1] and "clear_date" not in moved[0]
