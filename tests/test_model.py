@@ -216,3 +216,19 @@ def test_training_rows_are_stored_while_a_model_is_fitted(spark, sf001, monkeypa
     (rows, stored), = seen
     assert stored and not rows.is_cached
     assert rows.columns == ["unique_invoice_id", *M.INPUT_NAMES, "label"]
+
+
+def test_blocks_of_invoices_score_like_single_ones(spark):
+    random = np.random.default_rng(3)
+    pmfs = random.dirichlet(np.full(26, 0.2), 200).tolist()
+    rows = [(p, int(random.choice(MD.BUCKET_EDGES))) for p in pmfs]
+    df = spark.createDataFrame(rows, "pmf array<double>, days_bucket int").coalesce(1)
+    correction = (np.arange(1001) / 1000) ** 2
+    got = df.select("*", M.quantile_loss(F.col("pmf"), F.col("days_bucket"), MD.BUCKET_EDGES).alias("loss"),
+                    M.corrected_pmf(F.col("pmf"), correction.tolist()).alias("corrected")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        off = [(q, r.days_bucket - x) for q, x in zip(MD.QUANTILE_LEVELS, MD.baseline_quantiles(r.pmf))]
+        assert r.loss == pytest.approx(sum(max(q * d, (q - 1) * d) for q, d in off) / 11)
+        sums = np.append(np.interp(np.cumsum(r.pmf)[:25], np.arange(1001) / 1000, correction), 1)
+        assert np.allclose(r.corrected, np.diff(sums, prepend=0))
